@@ -39,7 +39,7 @@ from snapcount.operators import histtree as H
 from snapcount.session import shared_dir, ship_package
 
 
-@dataclass
+@dataclass(frozen=True)
 class BoostParams:
     """Settings of one boosted model."""
 
@@ -146,6 +146,7 @@ def training_state(
         margin_cols=margin_cols,
         n_models=n_models,
         n_classes=k,
+        n_partitions=partitions,
     )
     return state, layout
 

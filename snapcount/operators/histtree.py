@@ -468,6 +468,7 @@ class StateLayout:
     margin_cols: list[str] = field(default_factory=list)
     n_models: int = 1
     n_classes: int = 1
+    n_partitions: int = 0  # partitions of the cached state, when known
 
     def block(self, pdf: pd.DataFrame) -> RowBlock:
         margins = None
@@ -555,21 +556,27 @@ def histogram_pass(
         return pd.DataFrame([row])
 
     hist = state.mapInPandas(partial, hist_schema)
-    summed = (
-        hist.repartition("slot")
-        .groupBy("slot", "f", "bin")
-        .agg(*[F.sum(c).alias(c) for c in scols], F.sum("cnt").alias("cnt"))
-    )
     n_feat_bins = n_feat * n_bins
-    if len(frontier) * n_feat_bins <= driver_split_limit:
-        # The summed histogram is bounded by nodes x features x bins; when
-        # that bound is small, choosing splits on the driver saves a
-        # Python stage on the executors.
-        pdf = summed.toPandas()
-        rows = [find(g) for _, g in pdf.groupby("slot", sort=False)]
-        rows = [r.iloc[0].to_dict() for r in rows]
+    bound = len(frontier) * n_feat_bins
+    if layout.n_partitions and layout.n_partitions * bound <= driver_split_limit:
+        # Few partitions and a small histogram bound: the partial sums of
+        # every partition fit on the driver together, so skip the shuffle.
+        part = hist.toPandas()
+        pdf = part.groupby(["slot", "f", "bin"], as_index=False).sum()
+        rows = [find(g).iloc[0].to_dict() for _, g in pdf.groupby("slot", sort=False)]
     else:
-        rows = [r.asDict() for r in summed.groupBy("slot").applyInPandas(find, best_schema).collect()]
+        summed = (
+            hist.repartition("slot")
+            .groupBy("slot", "f", "bin")
+            .agg(*[F.sum(c).alias(c) for c in scols], F.sum("cnt").alias("cnt"))
+        )
+        if bound <= driver_split_limit:
+            # The summed histogram is bounded by nodes x features x bins;
+            # when that bound is small, choose the splits on the driver.
+            pdf = summed.toPandas()
+            rows = [find(g).iloc[0].to_dict() for _, g in pdf.groupby("slot", sort=False)]
+        else:
+            rows = [r.asDict() for r in summed.groupBy("slot").applyInPandas(find, best_schema).collect()]
     result = {}
     for r in rows:
         tot = np.array([r[f"t{i}"] for i in range(n_stats)], dtype=np.float64)

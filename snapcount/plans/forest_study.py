@@ -195,3 +195,24 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     fitted = fitted_forest(spark, folder)
     pairs = forest_ops.feature_importance(fitted)
     return spark.createDataFrame(pairs, "feature string, importance double")
+
+
+def export_scored_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write scored test plays as a headed CSV folder, one probability column per class.
+
+    ``out`` defaults to a new folder under the session's shared folder.
+    Returns the rows read back from the folder.
+    """
+    from snapcount.plans import exports
+    from snapcount.session import fresh_dir
+
+    return exports.export_scored(scored_test(spark, folder), out or fresh_dir(spark, "scored-csv"))
+
+
+def stage_test_feed(spark: SparkSession, folder: str, out: str | None = None, max_files: int = 20) -> DataFrame:
+    """Write the test plays as at most 20 key-ordered CSV files for replay as a live feed."""
+    from snapcount.plans import exports
+    from snapcount.session import fresh_dir
+
+    test = exports.forest_test_rows(forest_rows(spark, folder))
+    return exports.stage_test_feed(test, out or fresh_dir(spark, "test-feed"), max_files)
