@@ -342,6 +342,7 @@ def staged_loss(
     that never saw it). Partial sums per partition are added up in Spark.
     """
     ship_package(df.sparkSession)
+    model_of_group = {str(k): v for k, v in model_of_group.items()}
     arrays = [e.tree_arrays() for e in ensembles]
     feats = ensembles[0].features
     classes = ensembles[0].classes
@@ -352,7 +353,7 @@ def staged_loss(
         acc: dict[tuple, list[float]] = {}
         for pdf in batches:
             for gval, sub in pdf.groupby(group, sort=False):
-                m = model_of_group.get(gval)
+                m = model_of_group.get(str(gval))
                 if m is None:
                     continue
                 x = sub[feats].to_numpy(dtype=np.float64)
