@@ -35,21 +35,8 @@ def value_histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFra
     return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _rank_value(rank: Column) -> Column:
-    """Smallest value whose running count reaches ``rank`` (aggregate)."""
-    return F.min(F.when(F.col("_cum") >= rank, F.col("_v")))
-
-
-def quantiles_from_histogram(
-    hist: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
-) -> DataFrame:
-    """Interpolated quantiles per group from a value histogram.
-
-    For sorted values x1..xn and p, with h = (n-1)p, the quantile is
-    x[1+floor(h)] plus (h - floor(h)) times the gap to the next value
-    (the continuous sample quantile). Also returns ``n``, ``min``, ``max``,
-    ``total`` (sum of values) per group.
-    """
+def _ranked(hist: DataFrame, groups: Sequence[str], value: str) -> tuple[DataFrame, Window]:
+    """Histogram rows with the running count ``_cum`` and group size ``_n``."""
     g = list(groups)
     w_all = Window.partitionBy(*g)
     w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,25 +47,44 @@ def quantiles_from_histogram(
         F.sum("cnt").over(w_run).alias("_cum"),
         F.sum("cnt").over(w_all).alias("_n"),
     )
-    aggs = [
+    return ranked, w_all
+
+
+def _quantile_over(p: float, w_all: Window) -> Column:
+    """Interpolated quantile ``p`` of the group, as a window aggregate over ranked rows.
+
+    For sorted values x1..xn and h = (n-1)p, the quantile is x[1+floor(h)]
+    plus (h - floor(h)) times the gap to the next value; the value at rank
+    r is the smallest value whose running count reaches r.
+    """
+    n = F.col("_n")
+    h = (n - 1) * F.lit(p)
+    lo_rank = F.floor(h) + 1
+    hi_rank = F.least(lo_rank + 1, n)
+    lo = F.min(F.when(F.col("_cum") >= lo_rank, F.col("_v"))).over(w_all)
+    hi = F.min(F.when(F.col("_cum") >= hi_rank, F.col("_v"))).over(w_all)
+    return lo.cast("double") + (h - F.floor(h)) * (hi - lo).cast("double")
+
+
+def quantiles_from_histogram(
+    hist: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Interpolated quantiles per group from a value histogram.
+
+    Also returns ``n``, ``min``, ``max`` and ``total`` (sum of values) per
+    group. One shuffle by group; the window and the final per-group
+    aggregate share its partitioning.
+    """
+    g = list(groups)
+    ranked, w_all = _ranked(hist, g, value)
+    with_q = ranked.select(*g, "_v", "cnt", "_n", *[_quantile_over(p, w_all).alias(nm) for p, nm in zip(probs, names)])
+    return with_q.groupBy(*g).agg(
         F.first("_n").alias("n"),
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
         F.sum(F.col("_v").cast("double") * F.col("cnt")).alias("total"),
-    ]
-    for p, nm in zip(probs, names):
-        h = (F.col("_n") - 1) * F.lit(p)
-        lo = F.floor(h) + 1
-        hi = F.least(lo + 1, F.col("_n"))
-        aggs.append(_rank_value(lo).alias(f"_{nm}_lo"))
-        aggs.append(_rank_value(hi).alias(f"_{nm}_hi"))
-        aggs.append(F.first(h - F.floor(h)).alias(f"_{nm}_frac"))
-    out = ranked.groupBy(*g).agg(*aggs)
-    for nm in names:
-        lo, hi, fr = F.col(f"_{nm}_lo"), F.col(f"_{nm}_hi"), F.col(f"_{nm}_frac")
-        out = out.withColumn(nm, lo.cast("double") + fr * (hi - lo).cast("double"))
-        out = out.drop(f"_{nm}_lo", f"_{nm}_hi", f"_{nm}_frac")
-    return out
+        *[F.first(nm).alias(nm) for nm in names],
+    )
 
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -89,31 +95,24 @@ def box_stats(hist: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts per group from a value histogram.
 
     Whiskers are the furthest values within 1.5 IQR of the quartiles;
-    outliers lie beyond those fences. The histogram is joined to its
-    group's fences on the group keys, both sides already partitioned by
-    them.
+    outliers lie beyond those fences. Quartiles, fences and whiskers are
+    window aggregates over the same partition of the histogram, so the
+    whole computation is one shuffle by group after the histogram.
     """
     g = list(groups)
-    q = quantiles_from_histogram(hist, g, value, QUARTILES, QUARTILE_NAMES)
-    fences = q.select(
-        *g,
-        "n",
-        "q1",
-        "median",
-        "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
+    ranked, w_all = _ranked(hist, g, value)
+    q = ranked.select(
+        *g, "_v", "cnt", "_n", *[_quantile_over(p, w_all).alias(nm) for p, nm in zip(QUARTILES, QUARTILE_NAMES)]
     )
-    joined = hist.join(fences, g, "inner")
-    v = F.col(value)
-    inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
-    return joined.groupBy(*g).agg(
-        F.first("n").alias("n"),
+    iqr = F.col("q3") - F.col("q1")
+    inside = (F.col("_v") >= F.col("q1") - 1.5 * iqr) & (F.col("_v") <= F.col("q3") + 1.5 * iqr)
+    return q.groupBy(*g).agg(
+        F.first("_n").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
-        F.min(F.when(inside, v)).alias("lower_whisker"),
-        F.max(F.when(inside, v)).alias("upper_whisker"),
+        F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("n_outliers"),
     )
 
@@ -143,21 +142,28 @@ def histogram(
             bin_low = F.when(cond, F.lit(lo)) if bin_low is None else bin_low.when(cond, F.lit(lo))
     counts = long.groupBy(id_col, bin_low.alias("bin_low")).agg(F.count(F.lit(1)).alias("n"))
 
-    grid_rows = [
-        (m, float(b[i]), float(b[i + 1])) for m, b in measure_breaks.items() for i in range(len(b) - 1)
+    # Every bin of every measure, plus one out-of-range row per measure,
+    # generated in the JVM; the counts join it once (null-safe on the bin).
+    cells = [
+        F.struct(F.lit(m).alias(id_col), F.lit(float(b[i])).alias("bin_low"), F.lit(float(b[i + 1])).alias("bin_high"))
+        for m, b in measure_breaks.items()
+        for i in range(len(b) - 1)
+    ] + [
+        F.struct(F.lit(m).alias(id_col), F.lit(None).cast("double").alias("bin_low"), F.lit(None).cast("double").alias("bin_high"))
+        for m in measure_breaks
     ]
-    grid = spark.createDataFrame(grid_rows, f"{id_col} string, bin_low double, bin_high double")
-    inside = grid.join(counts, [id_col, "bin_low"], "left").select(
-        id_col, "bin_low", "bin_high", F.coalesce(F.col("n"), F.lit(0)).alias("n")
-    )
-    inside = inside.withColumn(
-        "density",
-        F.col("n") / (F.sum("n").over(Window.partitionBy(id_col)) * (F.col("bin_high") - F.col("bin_low"))),
-    )
-    outside = counts.where(F.col("bin_low").isNull()).select(
-        id_col, "bin_low", F.lit(None).cast("double").alias("bin_high"), "n", F.lit(None).cast("double").alias("density")
+    grid = spark.range(1).select(F.inline(F.array(*cells)))
+    joined = grid.join(
+        counts.withColumnRenamed(id_col, "_m").withColumnRenamed("bin_low", "_lo"),
+        (grid[id_col] == F.col("_m")) & grid["bin_low"].eqNullSafe(F.col("_lo")),
+        "left",
+    ).select(id_col, "bin_low", "bin_high", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    inside = F.col("bin_low").isNotNull()
+    n_inside = F.sum(F.when(inside, F.col("n")).otherwise(0)).over(Window.partitionBy(id_col))
+    out = joined.withColumn(
+        "density", F.when(inside, F.col("n") / (n_inside * (F.col("bin_high") - F.col("bin_low"))))
     )
-    return inside.unionByName(outside)
+    return out.where(inside | (F.col("n") > 0))
 
 
 def two_way_counts(df: DataFrame, views: dict[str, tuple[str, str]]) -> DataFrame:

@@ -86,29 +86,29 @@ SELECT measure, NULL, NULL, COUNT(*), NULL FROM binned WHERE bin_low IS NULL GRO
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of the four measures per class, and per class and down.
 
-    The value histogram is built once at the finest grain (measure, class,
-    down, value) and rolled up to (measure, class, value) for the coarser
-    grouping, so the plays are scanned and shuffled once.
+    Each long row is emitted once per grouping (as grouping sets would),
+    so one value histogram covers both groupings and the plays are scanned
+    and shuffled once.
     """
     long = unpivot_measures(spark, folder)
-    fine = profile.value_histogram(long, ["stat", "play_type", "down"], "value")
-    by_down = fine.withColumn("grouping", F.lit("class_down"))
-    by_class = (
-        fine.groupBy("stat", "play_type", "value")
-        .agg(F.sum("cnt").alias("cnt"))
-        .withColumn("down", F.lit(None).cast("bigint"))
-        .withColumn("grouping", F.lit("class"))
-    )
-    hist = by_down.unionByName(by_class)
-    # Keys may be null (down on the class rows); join on null-safe keys by
-    # carrying a non-null stand-in.
-    hist = hist.withColumn("_down_key", F.coalesce(F.col("down"), F.lit(-1)))
+    both = long.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("class").alias("grouping"), F.lit(-1).cast("bigint").alias("down_key")),
+                F.struct(F.lit("class_down").alias("grouping"), F.col("down").alias("down_key")),
+            )
+        ).alias("g"),
+        "stat",
+        "play_type",
+        "value",
+    ).select(F.col("g.grouping").alias("grouping"), "stat", "play_type", F.col("g.down_key").alias("_down_key"), "value")
+    hist = profile.value_histogram(both, ["grouping", "stat", "play_type", "_down_key"], "value")
     stats = profile.box_stats(hist, ["grouping", "stat", "play_type", "_down_key"], "value")
     return stats.select(
         "grouping",
         "stat",
         "play_type",
-        F.when(F.col("_down_key") == -1, F.lit(None)).otherwise(F.col("_down_key")).cast("bigint").alias("down"),
+        F.when(F.col("grouping") == "class", F.lit(None)).otherwise(F.col("_down_key")).cast("bigint").alias("down"),
         F.col("n").cast("bigint").alias("n"),
         "q1",
         "median",
@@ -146,42 +146,72 @@ SUMMARY_FACTORS = ("play_type", "down")
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Min, quartiles, mean and max of numeric columns; level counts of factors."""
-    clean = clean_plays(spark, folder).select(*SUMMARY_NUMERIC, *SUMMARY_FACTORS).persist()
-    long = profile.unpivot(clean.select(*SUMMARY_NUMERIC), [], list(SUMMARY_NUMERIC), "column_name", "value")
-    hist = profile.value_histogram(long, ["column_name"], "value")
-    q = profile.quantiles_from_histogram(hist, ["column_name"], "value", profile.QUARTILES, profile.QUARTILE_NAMES)
-    stats = q.select(
+    """Min, quartiles, mean and max of numeric columns; level counts of factors.
+
+    All eight columns are unpivoted together and counted once as a value
+    histogram; the numeric statistics and the level counts are both read
+    from that one aggregate.
+    """
+    clean = clean_plays(spark, folder)
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"), F.lit(None).cast("string").alias("level"))
+        for c in SUMMARY_NUMERIC
+    ] + [
+        F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("v"), F.col(c).cast("string").alias("level"))
+        for c in SUMMARY_FACTORS
+    ]
+    long = clean.select(F.explode(F.array(*cells)).alias("c")).select("c.column_name", "c.v", "c.level")
+    hist = long.groupBy("column_name", "v", "level").agg(F.count(F.lit(1)).alias("cnt"))
+    return _summary_rows(hist)
+
+
+def _summary_rows(hist: DataFrame) -> DataFrame:
+    """Statistic rows from a ``(column_name, v, level, cnt)`` histogram in one window pass.
+
+    Numeric columns (``v`` set) get their order statistics from running
+    counts; factor levels (``level`` set) keep their counts. Grouping by
+    ``(column_name, level)`` reuses the window's partitioning.
+    """
+    g = ["column_name"]
+    w_all = Window.partitionBy(*g)
+    w_run = w_all.orderBy(F.col("v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    num = F.col("v").isNotNull()
+    ranked = hist.select(
         "column_name",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(s).alias("stat"), e.cast("double").alias("value"))
-                    for s, e in (
-                        ("min", F.col("min")),
-                        ("q1", F.col("q1")),
-                        ("median", F.col("median")),
-                        ("mean", F.col("total") / F.col("n")),
-                        ("q3", F.col("q3")),
-                        ("max", F.col("max")),
-                    )
-                ]
+        "v",
+        "level",
+        "cnt",
+        F.sum(F.when(num, F.col("cnt"))).over(w_run).alias("_cum"),
+        F.sum(F.when(num, F.col("cnt"))).over(w_all).alias("_n"),
+    ).withColumn("_v", F.col("v"))
+    quart = [profile._quantile_over(p, w_all).alias(nm) for p, nm in zip(profile.QUARTILES, profile.QUARTILE_NAMES)]
+    with_q = ranked.select("column_name", "v", "level", "cnt", "_n", *quart)
+    per = with_q.groupBy("column_name", "level").agg(
+        F.sum("cnt").alias("cnt"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        F.sum(F.col("v") * F.col("cnt")).alias("total"),
+        F.first("_n").alias("n"),
+        *[F.first(nm).alias(nm) for nm in profile.QUARTILE_NAMES],
+    )
+    stat_rows = F.array(
+        *[
+            F.struct(F.lit(s).alias("stat"), F.lit(None).cast("string").alias("lv"), e.cast("double").alias("value"))
+            for s, e in (
+                ("min", F.col("min")),
+                ("q1", F.col("q1")),
+                ("median", F.col("median")),
+                ("mean", F.col("total") / F.col("n")),
+                ("q3", F.col("q3")),
+                ("max", F.col("max")),
             )
-        ).alias("s"),
-    ).select("column_name", F.col("s.stat").alias("stat"), F.lit(None).cast("string").alias("level"), F.col("s.value").alias("value"))
-    factors = (
-        profile.unpivot(
-            clean.select(*[F.col(c).cast("string").alias(c) for c in SUMMARY_FACTORS]),
-            [],
-            list(SUMMARY_FACTORS),
-            "column_name",
-            "level",
-        )
-        .groupBy("column_name", "level")
-        .agg(F.count(F.lit(1)).cast("double").alias("value"))
-        .select("column_name", F.lit("count").alias("stat"), "level", "value")
+        ]
+    )
+    count_row = F.array(F.struct(F.lit("count").alias("stat"), F.col("level").alias("lv"), F.col("cnt").cast("double").alias("value")))
+    rows = F.when(F.col("level").isNull(), stat_rows).otherwise(count_row)
+    return per.select("column_name", F.explode(rows).alias("r")).select(
+        "column_name", F.col("r.stat").alias("stat"), F.col("r.lv").alias("level"), F.col("r.value").alias("value")
     )
-    return stats.unionByName(factors)
 
 
 COLUMN_SUMMARY_SQL = f"""WITH {CLEAN_CTE},
