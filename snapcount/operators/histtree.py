@@ -437,9 +437,16 @@ def _partial_histograms(
         b = block.bins[keep].astype(np.int64)
         st = stats[keep]
         keys = (s[:, None] * (n_feat * n_bins) + feat_off[None, :] + b).ravel()
+        rep = np.repeat(st, n_feat, axis=0)
+        dense = acc[0] if acc and isinstance(acc[0], np.ndarray) else None
+        if dense is not None:
+            # Small key space: add straight into the partition's dense table.
+            for c in range(st.shape[1]):
+                dense[:, c] += np.bincount(keys, weights=rep[:, c], minlength=len(dense))
+            dense[:, -1] += np.bincount(keys, minlength=len(dense))
+            continue
         uniq, inv = np.unique(keys, return_inverse=True)
         sums = np.zeros((len(uniq), st.shape[1] + 1))
-        rep = np.repeat(st, n_feat, axis=0)
         for c in range(st.shape[1]):
             sums[:, c] = np.bincount(inv, weights=rep[:, c], minlength=len(uniq))
         sums[:, -1] = np.bincount(inv, minlength=len(uniq))
@@ -447,7 +454,11 @@ def _partial_histograms(
 
 
 def _reduce_partials(acc: list) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the sparse partial histograms of several batches by key."""
+    """Sum the partial histograms of several batches by key (non-empty keys only)."""
+    if isinstance(acc[0], np.ndarray):
+        dense = acc[0]
+        keys = np.nonzero(dense[:, -1])[0].astype(np.int64)
+        return keys, dense[keys]
     keys = np.concatenate([k for k, _ in acc])
     vals = np.vstack([v for _, v in acc])
     uniq, inv = np.unique(keys, return_inverse=True)
@@ -496,6 +507,7 @@ def histogram_pass(
     n_bins: int,
     margin_adjust: Callable[[RowBlock], None] | None = None,
     driver_split_limit: int = 2_000_000,
+    dense_limit: int = 1 << 20,
 ) -> dict[int, dict]:
     """Best split (and totals) of every frontier node, in one Spark job.
 
@@ -511,8 +523,11 @@ def histogram_pass(
     scols = [f"s{i}" for i in range(n_stats)]
     hist_schema = "slot int, f int, bin int, " + ", ".join(f"{c} double" for c in scols) + ", cnt double"
 
+    key_space = len(frontier) * n_feat * n_bins
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: list = []
+        # A dense table when the key space is small, else sparse pieces.
+        acc: list = [np.zeros((key_space, n_stats + 1))] if key_space <= dense_limit else []
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -520,7 +535,7 @@ def histogram_pass(
             if margin_adjust is not None:
                 margin_adjust(block)
             _partial_histograms(block, jobs, tree_arrays, frontier, provider, models, round_no, n_bins, acc)
-        if not acc:
+        if not acc or (isinstance(acc[0], np.ndarray) and not acc[0][:, -1].any()):
             return
         keys, vals = _reduce_partials(acc)
         out = {

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcount import presets as P
-from snapcount.functions.columns import bucket_index
+from snapcount.functions.columns import bucket_index, replace_whole
 from snapcount.operators import forest as forest_ops
 from snapcount.operators import profile
-from snapcount.operators.evaluate import accuracy
+from snapcount.operators.evaluate import accuracy, confusion_counts
+from snapcount.plans import exports
 from snapcount.plans.common import FOREST_CTE, TRIMMED_CTE, forest_rows, trimmed
+from snapcount.session import fresh_dir
 
 _FEATURE_INPUTS = (
     "pos_team",
@@ -57,8 +60,6 @@ def team_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = trimmed(spark, folder)
     long = profile.unpivot(rows.select("pos_team", "def_team"), [], ["pos_team", "def_team"], "column_name", "raw_code")
     counts = long.groupBy("column_name", "raw_code").agg(F.count(F.lit(1)).alias("n_rows"))
-    from snapcount.functions.columns import replace_whole
-
     return counts.select(
         "column_name", "raw_code", replace_whole(F.col("raw_code"), P.LEGACY_TEAM_CODES).alias("standard_code"), "n_rows"
     )
@@ -129,8 +130,6 @@ def forest_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     fitted = fitted_forest(spark, folder)
     rows = model_rows(spark, folder)
     out = fitted.scoring.transform(rows)
-    from pyspark.ml.functions import vector_to_array
-
     return out.select(
         "split",
         "game_id",
@@ -203,16 +202,16 @@ def export_scored_csv(spark: SparkSession, folder: str, out: str | None = None)
     ``out`` defaults to a new folder under the session's shared folder.
     Returns the rows read back from the folder.
     """
-    from snapcount.plans import exports
-    from snapcount.session import fresh_dir
-
     return exports.export_scored(scored_test(spark, folder), out or fresh_dir(spark, "scored-csv"))
 
 
 def stage_test_feed(spark: SparkSession, folder: str, out: str | None = None, max_files: int = 20) -> DataFrame:
     """Write the test plays as at most 20 key-ordered CSV files for replay as a live feed."""
-    from snapcount.plans import exports
-    from snapcount.session import fresh_dir
-
     test = exports.forest_test_rows(forest_rows(spark, folder))
     return exports.stage_test_feed(test, out or fresh_dir(spark, "test-feed"), max_files)
+
+
+def forest_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted by actual counts of the forest on test plays, every cell of the class grid."""
+    scored = scored_test(spark, folder).select(F.col("play_type").alias("actual"), "predicted")
+    return confusion_counts(scored, P.FOREST_CLASSES)

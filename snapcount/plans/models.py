@@ -12,7 +12,7 @@ import threading
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcount import presets as P
@@ -20,6 +20,7 @@ from snapcount.operators import boosting as B
 from snapcount.operators import evaluate
 from snapcount.operators import histtree as H
 from snapcount.operators import trees as T
+from snapcount.operators import tuning
 from snapcount.plans.common import model_table
 
 _LOCK = threading.RLock()
@@ -170,8 +171,6 @@ def newton_boost_importance(spark: SparkSession, folder: str) -> DataFrame:
     per = splits.groupBy("feature").agg(
         F.sum("gain").alias("g"), F.sum("cover").alias("c"), F.count(F.lit(1)).alias("k")
     )
-    from pyspark.sql import Window
-
     w_all = Window.partitionBy()
     out = per.select(
         "feature",
@@ -310,3 +309,45 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Tuning the second-order booster
+
+# The tuning grid: learning rate 0.1, 0.5, 0.05; depth 10 or 15; minimum split
+# loss 0.5 or 0.75; 50 rounds, minimum child curvature 1, five folds.
+GRID_BASE = B.BoostParams(kind="newton", n_rounds=50, min_child_weight=1.0, reg_lambda=1.0)
+GRID_ETAS = (0.1, 0.5, 0.05)
+GRID_DEPTHS = (10, 15)
+GRID_GAMMAS = (0.5, 0.75)
+GRID_FOLDS = 5
+
+
+def newton_boost_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold accuracy of twelve Newton-booster settings; the best is refitted.
+
+    The refitted model's test recall is published as view
+    ``newton_boost_tuned_test_recall``.
+    """
+    settings = tuning.settings_grid(GRID_BASE, GRID_ETAS, GRID_DEPTHS, GRID_GAMMAS)
+
+    def build():
+        train, _ = _train_test(spark, folder)
+        scores = tuning.grid_search_cv(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, settings, GRID_FOLDS)
+        table = tuning.best_setting(scores, settings).collect()
+        return table
+
+    rows = _memo(spark, folder, "newton_grid", build)
+    table = spark.createDataFrame(rows, "eta double, max_depth int, gamma double, mean_accuracy double, sd_accuracy double, is_best boolean")
+    best = next(r for r in rows if r["is_best"])
+    chosen = next(p for p in settings if p.learning_rate == best["eta"] and p.max_depth == best["max_depth"] and p.gamma == best["gamma"])
+    train, test = _train_test(spark, folder)
+    refit = _memo(
+        spark,
+        folder,
+        ("newton_refit", chosen),
+        lambda: tuning.fit_newton(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, chosen),
+    )
+    scored = B.predict_proba(test, refit).select(F.col("play_type").alias("actual"), "predicted")
+    evaluate.recall_table(scored).createOrReplaceTempView("newton_boost_tuned_test_recall")
+    return table
