@@ -117,14 +117,11 @@ def training_state(
     seed: int = 0,
     n_models: int = 1,
     partitions: int | None = None,
-    rows_per_partition: int = 25_000,
 ) -> tuple[DataFrame, H.StateLayout]:
     """Cached frame of binned training rows, label codes, folds, row keys and margins.
 
-    Without an explicit ``partitions``, the frame gets one partition per
-    ``rows_per_partition`` rows up to the cluster's default parallelism:
-    every boosting pass launches one task per partition, so tiny
-    partitions cost more in scheduling than they save.
+    Without an explicit ``partitions`` the count follows
+    :func:`snapcount.operators.histtree.training_partitions`.
     """
     feats = list(features)
     coded = label_codes(train, label, classes).where(F.col("_y") >= 0)
@@ -137,9 +134,7 @@ def training_state(
     margin_cols = [f"_m{m}_{c}" for m in range(n_models) for c in range(k)]
     state = binned.withColumns({c: F.lit(0.0) for c in margin_cols})
     if partitions is None:
-        n_rows = coded.count()
-        cap = state.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cap, -(-n_rows // rows_per_partition)))
+        partitions = H.training_partitions(state.sparkSession, coded.count())
     state = state.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     layout = H.StateLayout(
         bin_cols=[f"_b{i}" for i in range(len(feats))],

@@ -96,6 +96,19 @@ def fit_binning(df: DataFrame, features: Sequence[str], max_bins: int = 256) ->
     return Binning(feats, thresholds)
 
 
+def training_partitions(spark, n_rows: int, min_rows: int = 8_000, max_rows: int = 1_000_000) -> int:
+    """Partitions for a cached training frame of ``n_rows`` rows.
+
+    Every pass launches one task per partition: use all cores while each
+    partition keeps at least ``min_rows`` rows, and never let a partition
+    exceed ``max_rows`` rows, so per-task memory stays bounded however
+    large the data grows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    by_cores = min(cores, -(-n_rows // min_rows))
+    return max(1, by_cores, -(-n_rows // max_rows))
+
+
 # ---------------------------------------------------------------------------
 # Trees
 
@@ -180,44 +193,39 @@ class Tree:
         }
 
 
-def route_bins(arr: dict[str, np.ndarray], bins: np.ndarray) -> np.ndarray:
-    """Node reached by each binned row (rows go left when ``bin <= split bin``)."""
-    n = bins.shape[0]
+def _route(arr: dict[str, np.ndarray], x: np.ndarray, key: str) -> np.ndarray:
+    """Node reached by each row; a row goes left when ``x[:, feature] <= arr[key]``.
+
+    Rows are partitioned node by node as index sets, so the cost is about
+    rows x depth comparisons whatever the tree's shape.
+    """
+    n = x.shape[0]
     node = np.zeros(n, dtype=np.int32)
     feat = arr["feature"]
-    if len(feat) == 1 or n == 0:
+    if n == 0 or feat[0] < 0:
         return node
-    rows = np.arange(n)
-    for _ in range(int(arr["depth"].max()) + 1):
-        f = feat[node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        fb = bins[rows, np.where(inner, f, 0)]
-        go_left = fb <= arr["bin"][node]
-        nxt = np.where(go_left, arr["left"][node], arr["right"][node])
-        node = np.where(inner, nxt, node)
+    split, left, right = arr[key], arr["left"], arr["right"]
+    stack = [(0, np.arange(n))]
+    while stack:
+        i, idx = stack.pop()
+        f = feat[i]
+        if f < 0:
+            node[idx] = i
+            continue
+        go = x[idx, f] <= split[i]
+        stack.append((left[i], idx[go]))
+        stack.append((right[i], idx[~go]))
     return node
 
 
+def route_bins(arr: dict[str, np.ndarray], bins: np.ndarray) -> np.ndarray:
+    """Node reached by each binned row (rows go left when ``bin <= split bin``)."""
+    return _route(arr, bins, "bin")
+
+
 def route_values(arr: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Node reached by each raw row (rows go left when ``x <= threshold``)."""
-    n = x.shape[0]
-    node = np.zeros(n, dtype=np.int32)
-    feat = arr["feature"]
-    if len(feat) == 1 or n == 0:
-        return node
-    rows = np.arange(n)
-    for _ in range(int(arr["depth"].max()) + 1):
-        f = feat[node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        fx = x[rows, np.where(inner, f, 0)]
-        go_left = fx <= arr["threshold"][node]
-        nxt = np.where(go_left, arr["left"][node], arr["right"][node])
-        node = np.where(inner, nxt, node)
-    return node
+    """Node reached by each raw row (rows go left when ``x <= threshold``; NaN goes right)."""
+    return _route(arr, x, "threshold")
 
 
 # ---------------------------------------------------------------------------
@@ -298,6 +306,58 @@ def best_split(rule: SplitRule, n_stats: int, group: pd.DataFrame) -> dict:
     return out
 
 
+def best_splits_dense(rule: SplitRule, n_stats: int, pdf: pd.DataFrame, n_feat: int, n_bins: int) -> list[dict]:
+    """Best split of every slot at once from summed histogram rows ``(slot, f, bin, s…, cnt)``.
+
+    The rows are laid into dense ``(slot, feature, bin)`` arrays; running
+    sums over bins give every candidate's left side. A candidate at an
+    empty bin repeats the partition of the previous non-empty bin, so
+    taking the first maximum (lowest feature, then lowest bin) picks the
+    same split as :func:`best_split`.
+    """
+    if len(pdf) == 0:
+        return []
+    slots = np.unique(pdf["slot"].to_numpy())
+    pos = np.searchsorted(slots, pdf["slot"].to_numpy())
+    f = pdf["f"].to_numpy()
+    b = pdf["bin"].to_numpy()
+    ns = len(slots)
+    st = np.zeros((ns, n_feat, n_bins, n_stats))
+    cn = np.zeros((ns, n_feat, n_bins))
+    for i in range(n_stats):
+        np.add.at(st[..., i], (pos, f, b), pdf[f"s{i}"].to_numpy())
+    np.add.at(cn, (pos, f, b), pdf["cnt"].to_numpy())
+    first_f = np.array([np.min(f[pos == k]) for k in range(ns)])
+    tot = st[np.arange(ns), first_f].sum(axis=1)  # (ns, S)
+    tot_c = cn[np.arange(ns), first_f].sum(axis=1)  # (ns,)
+    left = np.cumsum(st, axis=2)[:, :, :-1, :]
+    left_c = np.cumsum(cn, axis=2)[:, :, :-1]
+    right = tot[:, None, None, :] - left
+    right_c = tot_c[:, None, None] - left_c
+    parent = rule.score(tot, tot_c)[:, None, None]
+    gain = rule.score(left, left_c) + rule.score(right, right_c) - parent
+    ok = rule.valid(left, left_c, right, right_c)
+    gain = np.where(ok, gain, -np.inf).reshape(ns, -1)
+    best = np.argmax(gain, axis=1)
+    out = []
+    for k in range(ns):
+        g = gain[k, best[k]]
+        row = {"slot": int(slots[k]), "tot_cnt": float(tot_c[k])}
+        for i in range(n_stats):
+            row[f"t{i}"] = float(tot[k, i])
+        if np.isfinite(g):
+            fk, bk = divmod(int(best[k]), n_bins - 1)
+            row.update(f=fk, bin=bk, gain=float(g), l_cnt=float(left_c[k, fk, bk]))
+            for i in range(n_stats):
+                row[f"l{i}"] = float(left[k, fk, bk, i])
+        else:
+            row.update(f=-1, bin=-1, gain=0.0, l_cnt=0.0)
+            for i in range(n_stats):
+                row[f"l{i}"] = 0.0
+        out.append(row)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Row statistics providers
 
@@ -486,7 +546,7 @@ class StateLayout:
         if self.margin_cols:
             margins = pdf[self.margin_cols].to_numpy(dtype=np.float64).reshape(len(pdf), self.n_models, self.n_classes)
         return RowBlock(
-            bins=pdf[self.bin_cols].to_numpy(dtype=np.int32),
+            bins=np.asfortranarray(pdf[self.bin_cols].to_numpy(dtype=np.int32)),
             y=pdf[self.label_col].to_numpy(dtype=np.int64),
             fold=pdf[self.fold_col].to_numpy(dtype=np.int64),
             rid=pdf[self.rid_col].to_numpy(dtype=np.int64),
@@ -576,9 +636,7 @@ def histogram_pass(
     if layout.n_partitions and layout.n_partitions * bound <= driver_split_limit:
         # Few partitions and a small histogram bound: the partial sums of
         # every partition fit on the driver together, so skip the shuffle.
-        part = hist.toPandas()
-        pdf = part.groupby(["slot", "f", "bin"], as_index=False).sum()
-        rows = [find(g).iloc[0].to_dict() for _, g in pdf.groupby("slot", sort=False)]
+        rows = best_splits_dense(rule, n_stats, hist.toPandas(), n_feat, n_bins)
     else:
         summed = (
             hist.repartition("slot")
@@ -588,8 +646,7 @@ def histogram_pass(
         if bound <= driver_split_limit:
             # The summed histogram is bounded by nodes x features x bins;
             # when that bound is small, choose the splits on the driver.
-            pdf = summed.toPandas()
-            rows = [find(g).iloc[0].to_dict() for _, g in pdf.groupby("slot", sort=False)]
+            rows = best_splits_dense(rule, n_stats, summed.toPandas(), n_feat, n_bins)
         else:
             rows = [r.asDict() for r in summed.groupBy("slot").applyInPandas(find, best_schema).collect()]
     result = {}

@@ -40,6 +40,12 @@ def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return mt.where(F.col("split") == "train"), mt.where(F.col("split") == "test")
 
 
+def _binning(spark: SparkSession, folder: str) -> H.Binning:
+    """Split candidates of the eight features, chosen once from the training rows."""
+    train, _ = _train_test(spark, folder)
+    return _memo(spark, folder, "binning", lambda: H.fit_binning(train, P.STUDY_FEATURES))
+
+
 @dataclass
 class Fitted:
     model: object
@@ -59,7 +65,9 @@ def deviance_tree(spark: SparkSession, folder: str) -> Fitted:
     def build():
         train, _ = _train_test(spark, folder)
         t0 = time.time()
-        model = T.fit_tree(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, **DEVIANCE_TREE)
+        model = T.fit_tree(
+            train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning=_binning(spark, folder), **DEVIANCE_TREE
+        )
         return Fitted(model, time.time() - t0, {})
 
     return _memo(spark, folder, "deviance_tree", build)
@@ -89,7 +97,9 @@ def gini_tree(spark: SparkSession, folder: str) -> Fitted:
     def build():
         train, _ = _train_test(spark, folder)
         t0 = time.time()
-        model = T.fit_tree(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, **GINI_TREE)
+        model = T.fit_tree(
+            train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning=_binning(spark, folder), **GINI_TREE
+        )
         return Fitted(model, time.time() - t0, {})
 
     return _memo(spark, folder, "gini_tree", build)
@@ -123,7 +133,7 @@ def newton_model(spark: SparkSession, folder: str, params: B.BoostParams = NEWTO
     def build():
         train, _ = _train_test(spark, folder)
         t0 = time.time()
-        binning = H.fit_binning(train, P.STUDY_FEATURES)
+        binning = _binning(spark, folder)
         state, layout = B.training_state(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning)
         (ens,) = B.train_boosted(state, layout, binning, P.STUDY_CLASSES, [params], [-1])
         return Fitted(ens, time.time() - t0, {})
@@ -213,7 +223,7 @@ def gbm_model(spark: SparkSession, folder: str, params: B.BoostParams = GBM, n_f
     def build():
         train, _ = _train_test(spark, folder)
         t0 = time.time()
-        binning = H.fit_binning(train, P.STUDY_FEATURES)
+        binning = _binning(spark, folder)
         n_models = n_folds + 1
         state, layout = B.training_state(
             train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning, n_folds=n_folds, n_models=n_models
