@@ -30,7 +30,7 @@ def _softmax(m):
     return e / e.sum(axis=1, keepdims=True)
 
 
-def reference_newton(bins, y, k, rounds, depth, eta, lam, mcw, thresholds):
+def numpy_newton(bins, y, k, rounds, depth, eta, lam, mcw, thresholds):
     """Plain recursive growth over the same bins: one tree per class per round."""
     n = len(y)
     margins = np.zeros((n, k))
@@ -104,7 +104,7 @@ def test_newton_matches_numpy(spark, partitions):
     x = np.array([[r[0], r[1], r[2]] for r in rows], dtype=float)
     bins = binning.bin_matrix(x)
     y = np.array([CLASSES.index(r[3]) for r in rows])
-    ref = reference_newton(bins, y, 3, 3, 3, 0.3, 1.0, 0.8, binning.thresholds)
+    ref = numpy_newton(bins, y, 3, 3, 3, 0.3, 1.0, 0.8, binning.thresholds)
     for r in range(3):
         for c in range(3):
             assert _same(_nested(ens.rounds[r][c]), ref[r][c]), (r, c)
