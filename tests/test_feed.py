@@ -137,3 +137,48 @@ def test_infer_schema_matches_plain_python(spark, medium):
             want[(name, i + 1)] = (header[i].strip() if i < len(header) else None, t)
     got = {(r["file_name"], r["position"]): (r["column_name"], r["inferred_type"]) for r in feed.infer_feed_schema(lines).collect()}
     assert got == want
+
+
+def test_duplicate_files_match_plain_python(spark, medium):
+    from snapcount.plans import feed as feed_jobs
+
+    rows = read_table(spark, medium, "feed_lines").collect()
+    files = {}
+    arrived = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+        arrived[r["file_name"]] = r["arrived_at"]
+    groups = {}
+    for name, lines in files.items():
+        groups.setdefault(tuple(sorted(lines)), []).append(name)
+    want = {}
+    for names in groups.values():
+        if len(names) > 1:
+            first = min(names, key=lambda n: (arrived[n], n))
+            for n in names:
+                want[n] = (first, len(names))
+    got = {r["file_name"]: (r["original"], r["n_copies"]) for r in feed_jobs.duplicate_feed_files(spark, medium).collect()}
+    assert got == want
+
+
+def test_file_lateness_matches_plain_python(spark, medium):
+    from snapcount.plans import feed as feed_jobs
+
+    kick = {r["game_id"]: r["kickoff_at"] for r in read_table(spark, medium, "games").collect()}
+    lines = read_table(spark, medium, "feed_lines")
+    parsed = feed.parse_feed_lines(lines).collect()
+    arrived = {r["file_name"]: r["arrived_at"] for r in lines.collect()}
+    per = {}
+    for r in parsed:
+        if r["game_id"] is not None:
+            per.setdefault(r["file_name"], set()).add(r["game_id"])
+    got = {r["file_name"]: r for r in feed_jobs.feed_file_lateness(spark, medium).collect()}
+    assert set(got) == set(arrived)
+    for name, r in got.items():
+        ids = per.get(name, set())
+        assert r["n_games"] == len(ids)
+        kicks = [kick[g] for g in ids if g in kick]
+        if kicks:
+            hours = (arrived[name] - max(kicks)).total_seconds() / 3600
+            assert r["hours_after_kickoff"] == pytest.approx(hours)
+            assert r["is_late"] == (hours > 24)
