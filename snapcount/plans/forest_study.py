@@ -129,7 +129,7 @@ def forest_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-feature vector and its min-max scaled copy for every row."""
     fitted = fitted_forest(spark, folder)
     rows = model_rows(spark, folder)
-    out = fitted.scoring.transform(rows)
+    out = fitted.features.transform(rows)
     return out.select(
         "split",
         "game_id",
