@@ -425,3 +425,75 @@ def leaf_depth_rows(df: DataFrame, ensemble: Ensemble) -> DataFrame:
 
     out = df.select(*feats).mapInPandas(fn, "depth int, n_rows long")
     return out.groupBy("depth").agg(F.sum("n_rows").alias("n_rows"))
+
+
+# ---------------------------------------------------------------------------
+# Saving and loading
+
+NODE_TABLE_SCHEMA = (
+    "round int, cls int, node int, depth int, feature int, bin int, threshold double, "
+    "left int, right int, value double, gain double, g double, h double, n double"
+)
+
+
+def node_table(spark, ensemble: Ensemble) -> DataFrame:
+    """The ensemble as a node table: one row per node of every tree (bounded by model size)."""
+    rows = []
+    for r, trees in enumerate(ensemble.rounds):
+        for c, t in enumerate(trees):
+            for i in range(t.n_nodes):
+                st = t.stats[i] if t.stats[i] is not None else [0.0, 0.0]
+                val = t.value[i] if isinstance(t.value[i], float) else 0.0
+                thr = None if np.isnan(t.threshold[i]) else float(t.threshold[i])
+                rows.append(
+                    (r, c, i, t.depth[i], t.feature[i], t.bin[i], thr, t.left[i], t.right[i], val, float(t.gain[i]),
+                     float(st[0]), float(st[1]), float(t.count[i]))
+                )
+    return spark.createDataFrame(rows, NODE_TABLE_SCHEMA)
+
+
+def save_ensemble(spark, ensemble: Ensemble, path: str) -> None:
+    """Write the node table as Parquet and the class and feature names beside it."""
+    node_table(spark, ensemble).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+    meta = [("class", i, c) for i, c in enumerate(ensemble.classes)] + [
+        ("feature", i, f) for i, f in enumerate(ensemble.features)
+    ]
+    spark.createDataFrame(meta, "kind string, pos int, name string").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/names"
+    )
+
+
+def load_ensemble(spark, path: str) -> Ensemble:
+    """Read an ensemble written by :func:`save_ensemble`."""
+    names = spark.read.parquet(f"{path}/names").orderBy("kind", "pos").collect()
+    classes = [r["name"] for r in names if r["kind"] == "class"]
+    features = [r["name"] for r in names if r["kind"] == "feature"]
+    nodes = spark.read.parquet(f"{path}/nodes").orderBy("round", "cls", "node").collect()
+    ens = Ensemble(classes, features)
+    trees: dict[tuple[int, int], H.Tree] = {}
+    for r in nodes:
+        key = (r["round"], r["cls"])
+        t = trees.get(key)
+        if t is None:
+            t = H.Tree(feature=[], bin=[], threshold=[], left=[], right=[], parent=[], depth=[], gain=[], stats=[], count=[], value=[])
+            trees[key] = t
+        t.feature.append(r["feature"])
+        t.bin.append(r["bin"])
+        t.threshold.append(np.nan if r["threshold"] is None else r["threshold"])
+        t.left.append(r["left"])
+        t.right.append(r["right"])
+        t.parent.append(-1)
+        t.depth.append(r["depth"])
+        t.gain.append(r["gain"])
+        t.stats.append(np.array([r["g"], r["h"]]))
+        t.count.append(r["n"])
+        t.value.append(r["value"])
+    for t in trees.values():
+        for i in range(len(t.feature)):
+            if t.feature[i] >= 0:
+                t.parent[t.left[i]] = i
+                t.parent[t.right[i]] = i
+    n_rounds = max((k[0] for k in trees), default=-1) + 1
+    k = len(classes)
+    ens.rounds = [[trees[(r, c)] for c in range(k)] for r in range(n_rounds)]
+    return ens

@@ -144,3 +144,18 @@ def test_gbm_best_first_respects_split_budget_and_leaf_size(spark):
                 assert all(t.count[i] >= 10 for i in reach if t.feature[i] < 0)
     # a fold model never trains on its own fold, so its root holds fewer rows
     assert ensembles[0].rounds[0][0].count[0] < ensembles[3].rounds[0][0].count[0]
+
+
+def test_save_and_load_preserve_predictions(spark, tmp_path):
+    rows = _data(seed=8)
+    df = spark.createDataFrame(rows, "x0 bigint, x1 bigint, x2 double, label string")
+    binning = H.fit_binning(df, FEATURES)
+    params = B.BoostParams("newton", n_rounds=3, learning_rate=0.3, max_depth=3, min_child_weight=0.8)
+    state, layout = B.training_state(df, FEATURES, "label", CLASSES, binning)
+    (ens,) = B.train_boosted(state, layout, binning, CLASSES, [params], [-1])
+    path = str(tmp_path / "model")
+    B.save_ensemble(spark, ens, path)
+    back = B.load_ensemble(spark, path)
+    a = {(r["x0"], r["x1"], r["x2"]): tuple(r["probability"]) for r in B.predict_proba(df, ens).collect()}
+    b = {(r["x0"], r["x1"], r["x2"]): tuple(r["probability"]) for r in B.predict_proba(df, back).collect()}
+    assert a == b

@@ -51,3 +51,30 @@ def test_importances_sum_to_one(spark, small):
     imp = forest_study.forest_feature_importance(spark, small).collect()
     assert len(imp) == 7
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
+
+
+def test_scaler_maps_constant_feature_to_half(spark):
+    from pyspark.ml.feature import MinMaxScaler
+    from pyspark.ml.linalg import Vectors
+
+    train = spark.createDataFrame([(Vectors.dense([1.0, 5.0]),), (Vectors.dense([3.0, 5.0]),)], ["features"])
+    model = MinMaxScaler(inputCol="features", outputCol="scaled").fit(train)
+    test = spark.createDataFrame([(Vectors.dense([5.0, 5.0]),)], ["features"])
+    assert model.transform(test).collect()[0]["scaled"].toArray().tolist() == [2.0, 0.5]
+
+
+def test_saved_stages_score_the_same(spark, small, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    fitted = forest_study.fitted_forest(spark, small)
+    path = str(tmp_path / "stages")
+    fitted.scoring.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    rows = forest_study.model_rows(spark, small).where(F.col("split") == "test")
+    cols = rows.columns
+
+    def scored(model):
+        out = model.transform(rows).collect()
+        return sorted((tuple(r[c] for c in cols), tuple(r["probability"].toArray().tolist())) for r in out)
+
+    assert scored(fitted.scoring) == scored(loaded)
