@@ -636,7 +636,7 @@ def histogram_pass(
     if layout.n_partitions and layout.n_partitions * bound <= driver_split_limit:
         # Few partitions and a small histogram bound: the partial sums of
         # every partition fit on the driver together, so skip the shuffle.
-        rows = best_splits_dense(rule, n_stats, hist.toPandas(), n_feat, n_bins)
+        rows = best_splits_dense(rule, n_stats, hist.toArrow().to_pandas(), n_feat, n_bins)
     else:
         summed = (
             hist.repartition("slot")
@@ -646,7 +646,7 @@ def histogram_pass(
         if bound <= driver_split_limit:
             # The summed histogram is bounded by nodes x features x bins;
             # when that bound is small, choose the splits on the driver.
-            rows = best_splits_dense(rule, n_stats, summed.toPandas(), n_feat, n_bins)
+            rows = best_splits_dense(rule, n_stats, summed.toArrow().to_pandas(), n_feat, n_bins)
         else:
             rows = [r.asDict() for r in summed.groupBy("slot").applyInPandas(find, best_schema).collect()]
     result = {}
