@@ -106,7 +106,7 @@ PLAYS_PER_GAME_SQL = f"WITH {FOREST_CTE} SELECT game_id, COUNT(*) AS n_plays FRO
 
 
 # Fitted stages are reused by every job of one session over one folder.
-_FITTED: dict[tuple[int, str], forest_ops.FittedForest] = {}
+_FITTED: dict[tuple[str, str], forest_ops.FittedForest] = {}
 _LOCK = threading.Lock()
 
 
@@ -117,7 +117,7 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_forest(spark: SparkSession, folder: str) -> forest_ops.FittedForest:
     """Fit the forest study's stages on training rows once per session and folder."""
-    key = (id(spark.sparkContext._jsc), folder)
+    key = (spark.sparkContext.applicationId, folder)
     with _LOCK:
         if key not in _FITTED:
             train = model_rows(spark, folder).where((F.col("split") == "train") & F.col("play_type").isNotNull())

@@ -28,7 +28,7 @@ _CACHE: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
-    key = (id(spark.sparkContext._jsc), folder, name)
+    key = (spark.sparkContext.applicationId, folder, name)
     with _LOCK:
         if key not in _CACHE:
             _CACHE[key] = build()
