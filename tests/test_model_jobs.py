@@ -71,3 +71,13 @@ def test_model_comparison(spark, small):
     rows = models.model_comparison(spark, small).collect()
     assert {r["methods"] for r in rows} == {"Decision-Tree", "Gradient-Boosting", "XG-Boost"}
     assert all(r["runtime_seconds"] > 0 and 0 <= r["accuracy_rate"] <= 100 for r in rows)
+
+
+def test_models_beat_the_majority_class(spark, medium):
+    mt = model_table(spark, medium)
+    train_n = mt.where(F.col("split") == "train").count()
+    test = mt.where(F.col("split") == "test").groupBy("play_type").count().collect()
+    majority = max(r["count"] for r in test) / sum(r["count"] for r in test)
+    assert train_n >= 5000
+    for r in models.model_comparison(spark, medium).collect():
+        assert r["accuracy_rate"] >= 100 * majority, r["methods"]
