@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcount.llm import line_spread, packing, phrase_index, shingle_join, url_trust, virtual_slots
+from snapcount.llm import (
+    cross_polytope,
+    language_id,
+    line_spread,
+    packing,
+    page_wrappers,
+    phrase_index,
+    shingle_join,
+    toxic_segments,
+    url_trust,
+    virtual_slots,
+)
 from snapcount.llm.common import stored
 from snapcount.session import fresh_dir
 from snapcount.sources.tables import read_table
@@ -68,3 +79,36 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return shingle_join.similarity_groups(read_table(spark, folder, "documents"))
+
+
+def held_out():
+    """Documents that models must not learn from, a quarter by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    filters = language_id.learn_filters(docs.where(~held_out()))
+    return language_id.identify(docs, filters).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents")
+    model = toxic_segments.learn(docs, read_table(spark, folder, "labels").where(~held_out()))
+    scored = toxic_segments.score_documents(docs, model)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_segments"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by cosine."""
+    vectors = read_table(spark, folder, "embeddings")
+    return cross_polytope.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return page_wrappers.extract_main_text(read_table(spark, folder, "pages"))
