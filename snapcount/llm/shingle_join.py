@@ -35,7 +35,8 @@ from snapcount.session import ship_package
 BINS = 1 << 20  # counters of the shingle frequency sketch
 SLICE = 1 << 12  # counters per sketch row
 LIST_ROWS = 4096  # expected rows of one part of a long inverted list
-CHECK_COST = 20.0  # cost of checking a false candidate, in signature rows
+PROFILE = 256  # counts per document that bound its overlap with another
+CHECK_COST = 4.0  # cost of checking a false candidate, in signature rows
 PIVOTS = 64  # members of a list that are compared with all others in one round
 
 
@@ -45,10 +46,11 @@ def counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def summaries(docs: DataFrame) -> DataFrame:
-    """Set size and fingerprint of each document, and slices of a shingle frequency sketch.
+    """Set size, fingerprint and profile of each document, and slices of a shingle frequency sketch.
 
-    Document rows have ``doc_id, n_shingles, fa, fb``; sketch rows have
-    ``slice, part, counts`` instead. One pass over the texts makes both.
+    Document rows have ``doc_id, n_shingles, fa, fb, counts``, where
+    ``counts`` are the sizes of ``PROFILE`` hash classes of the set; sketch
+    rows have ``slice, part, counts``. One pass over the texts makes both.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -58,15 +60,17 @@ def summaries(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, fa, fb = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
             bins = [np.empty(0, np.int64)]
+            profiles = np.zeros((batch.num_rows, PROFILE), np.uint8)
             for row, shingles in shingle_sets(batch.column(1)):
                 sizes[row] = len(shingles)
                 fa[row] = np.add.reduce(mix(shingles)).astype(np.int64)
                 fb[row] = np.add.reduce(mix(shingles ^ np.uint64(BINS))).astype(np.int64)
                 bins.append(counter(shingles))
+                profiles[row] = np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE), 255)
             counts += np.bincount(np.concatenate(bins), minlength=BINS).astype(np.uint32)
             empty = pa.nulls(batch.num_rows, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, (sizes, fa, fb)), empty, empty, pa.nulls(batch.num_rows, pa.binary())], names=names
+                [batch.column(0), *map(pa.array, (sizes, fa, fb)), empty, empty, pa.array([p.tobytes() for p in profiles], pa.binary())], names=names
             )
             id_arrow = batch.schema.field(0).type
         if counts.any():
@@ -188,10 +192,35 @@ def signatures(docs: DataFrame, levels: np.ndarray, step: float, shared: float,
     return docs.select("doc_id", "text").mapInArrow(partition, f"sig long, part int, parts int, doc_id {id_type}, n int")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
+def possible(pairs: DataFrame, profiles: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``a, b`` that their profiles allow to be similar.
+
+    Two sets share at most the smaller count of each hash class. That
+    bound rules out sets with only a passage in common, and no other pair,
+    at a tenth of the bytes of the texts.
+    """
+    id_type = profiles.schema["doc_id"].dataType.simpleString()
+
+    def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (c.to_numpy(zero_copy_only=False) for c in batch.columns[2:4])
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, PROFILE) for c in batch.columns[4:])
+            most = np.minimum(a, b)
+            # A full counter stands for any number.
+            most = np.where((most == 255).any(axis=1), np.minimum(n, m), most.sum(axis=1, dtype=np.int64))
+            yield batch.select([0, 1]).filter(pa.array((100 + threshold) * most >= threshold * (n + m)))
+
+    of = [profiles.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("counts").alias(f"counts_{k}")) for k in "ab"]
+    return pairs.join(of[0], "a").join(of[1], "b").select("a", "b", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(
+        partition, f"a {id_type}, b {id_type}"
+    )
+
+
+def similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets have the asked similarity, checked on the whole texts."""
+    pairs = stored(possible(pairs, profiles, threshold), "possible-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-docs")
-    texts = stored(docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi"), "candidate-texts")
+    texts = docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,10 +243,10 @@ def similar(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def linked_groups(docs: DataFrame, shingles: DataFrame, threshold: int) -> DataFrame:
+def linked_groups(docs: DataFrame, shingles: DataFrame, profiles: DataFrame, threshold: int) -> DataFrame:
     """Components ``id, component`` of documents with distinct sets that have a similar partner.
 
-    ``shingles`` are the documents' signatures.
+    ``shingles`` are the documents' signatures and ``profiles`` their summaries.
     """
     alike = 100 * F.least("n", "m") >= threshold * F.greatest("n", "m")
 
@@ -246,7 +275,7 @@ def linked_groups(docs: DataFrame, shingles: DataFrame, threshold: int) -> DataF
         ),
         "candidate-pairs",
     )
-    links = stored(similar(tested, docs, threshold), "similar-pairs")
+    links = stored(similar(tested, docs, profiles, threshold), "similar-pairs")
     groups = connected_components(links)
 
     members = lists.select("sig", "doc_id", "n")
@@ -271,7 +300,7 @@ def linked_groups(docs: DataFrame, shingles: DataFrame, threshold: int) -> DataF
         fresh = stored(
             candidates(met.select(F.col("doc_id").alias("x"), "n", "y", "m")).join(tested, ["a", "b"], "left_anti"), "candidate-pairs"
         )
-        more = stored(similar(fresh, docs, threshold), "similar-pairs")
+        more = stored(similar(fresh, docs, profiles, threshold), "similar-pairs")
         if more.limit(1).count():
             links = links.union(more)
             groups = connected_components(links)
@@ -306,7 +335,8 @@ def similarity_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:
     )
     copies = stored(classes.where("doc_id <> class").select("doc_id").distinct(), "copies")
     distinct = docs.select("doc_id", "text").join(small_side(copies), "doc_id", "left_anti")
-    groups = linked_groups(distinct, signatures(distinct, levels, step, shared, threshold), threshold)
+    profiles = made.where("slice is null").select("doc_id", "n_shingles", "counts").join(small_side(copies), "doc_id", "left_anti")
+    groups = linked_groups(distinct, signatures(distinct, levels, step, shared, threshold), profiles, threshold)
     return classes.join(small_side(groups), F.col("class") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id")
     )
