@@ -32,12 +32,12 @@ from snapcount.llm.components import connected_components
 from snapcount.llm.word_hash import mix, shingle_sets
 from snapcount.session import ship_package
 
-BINS = 1 << 20  # counters of the shingle frequency sketch
-SLICE = 1 << 12  # counters per sketch row
+BINS = 1 << 22  # counters of the shingle frequency sketch
+SLICE = 1 << 14  # counters per sketch row
 LIST_ROWS = 4096  # expected rows of one part of a long inverted list
 PROFILE = 256  # counts per document that bound its overlap with another
 CHECK_COST = 4.0  # cost of checking a false candidate, in signature rows
-PIVOTS = 64  # members of a list that are compared with all others in one round
+PIVOTS = 16  # members of a list that are compared with all others in one round
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
@@ -116,7 +116,7 @@ def frequency_levels(sketch: np.ndarray) -> tuple[np.ndarray, float, float]:
     shingle of level 0.
     """
     mean = float(sketch.mean())
-    step = 6 * max(mean, 1.0) ** 0.5
+    step = 4 * max(mean, 1.0) ** 0.5
     above = np.maximum(sketch - mean, 0) / step
     levels = np.minimum(np.ceil(np.log2(np.maximum(above, 0.5)) + 1), 15).astype(np.uint8)
     rare = sketch[levels == 0].astype(float)
