@@ -32,8 +32,8 @@ from snapcount.llm.components import connected_components
 from snapcount.llm.word_hash import mix, shingle_sets
 from snapcount.session import ship_package
 
-BINS = 1 << 22  # counters of the shingle frequency sketch
-SLICE = 1 << 14  # counters per sketch row
+BINS = 1 << 21  # counters of the shingle frequency sketch
+SLICE = 1 << 13  # counters per sketch row
 LIST_ROWS = 4096  # expected rows of one part of a long inverted list
 PROFILE = 256  # counts per document that bound its overlap with another
 CHECK_COST = 4.0  # cost of checking a false candidate, in signature rows
