@@ -639,9 +639,7 @@ def histogram_pass(
         rows = best_splits_dense(rule, n_stats, hist.toArrow().to_pandas(), n_feat, n_bins)
     else:
         summed = (
-            hist.repartition("slot")
-            .groupBy("slot", "f", "bin")
-            .agg(*[F.sum(c).alias(c) for c in scols], F.sum("cnt").alias("cnt"))
+            hist.groupBy("slot", "f", "bin").agg(*[F.sum(c).alias(c) for c in scols], F.sum("cnt").alias("cnt"))
         )
         if bound <= driver_split_limit:
             # The summed histogram is bounded by nodes x features x bins;

@@ -27,11 +27,11 @@ EXPORT_SCHEMA = StructType(
 def trim_raw_export(spark: SparkSession, raw_csv: str, out: str) -> DataFrame:
     """Trim the raw play-by-play CSV export and write the forest study's CSV folder.
 
-    Reads with a header and inferred types, ignoring leading blanks and
+    Reads with a header, inferred types and ``NA`` for null, ignoring leading blanks and
     dropping malformed lines; keeps games after the forest cut and the
     four export labels; renames nine columns; writes ``out``.
     """
-    raw = read_csv_inferred(spark, raw_csv, null_value=None)
+    raw = read_csv_inferred(spark, raw_csv, null_value="NA")
     write_csv(prepare.forest_trim(raw), out)
     return spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(out)
 

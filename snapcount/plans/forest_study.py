@@ -16,6 +16,7 @@ from snapcount.operators.evaluate import accuracy, confusion_counts
 from snapcount.plans import exports
 from snapcount.plans.common import FOREST_CTE, TRIMMED_CTE, forest_rows, trimmed
 from snapcount.session import fresh_dir
+from snapcount.sources.tables import table_version
 
 _FEATURE_INPUTS = (
     "pos_team",
@@ -105,8 +106,8 @@ def plays_per_game(spark: SparkSession, folder: str) -> DataFrame:
 PLAYS_PER_GAME_SQL = f"WITH {FOREST_CTE} SELECT game_id, COUNT(*) AS n_plays FROM forest WHERE split = 'test' GROUP BY game_id"
 
 
-# Fitted stages are reused by every job of one session over one folder.
-_FITTED: dict[tuple[str, str], forest_ops.FittedForest] = {}
+# Fitted stages are reused by every job of one session until the plays change.
+_FITTED: dict[tuple[str, tuple], forest_ops.FittedForest] = {}
 _LOCK = threading.Lock()
 
 
@@ -117,7 +118,7 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitted_forest(spark: SparkSession, folder: str) -> forest_ops.FittedForest:
     """Fit the forest study's stages on training rows once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, table_version(spark, folder, "play_by_play"))
     with _LOCK:
         if key not in _FITTED:
             train = model_rows(spark, folder).where((F.col("split") == "train") & F.col("play_type").isNotNull())

@@ -22,13 +22,14 @@ from snapcount.operators import histtree as H
 from snapcount.operators import trees as T
 from snapcount.operators import tuning
 from snapcount.plans.common import model_table
+from snapcount.sources.tables import table_version
 
 _LOCK = threading.RLock()
 _CACHE: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, folder, name)
+    key = (spark.sparkContext.applicationId, name, table_version(spark, folder, "play_by_play"))
     with _LOCK:
         if key not in _CACHE:
             _CACHE[key] = build()

@@ -85,9 +85,13 @@ def read_csv_typed(
     return df
 
 
+# Spark trims values on writing by default; quoted and untrimmed, text comes back as it was.
+UNCHANGED_TEXT = {"header": True, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder, replacing its old content."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**UNCHANGED_TEXT).csv(path)
 
 
 def write_ordered_csv(df: DataFrame, path: str, key: str | Sequence[str], max_files: int) -> None:
@@ -102,6 +106,6 @@ def write_ordered_csv(df: DataFrame, path: str, key: str | Sequence[str], max_fi
         df.repartitionByRange(max_files, *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**UNCHANGED_TEXT)
         .csv(path)
     )

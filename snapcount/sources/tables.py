@@ -13,3 +13,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     read whole rows.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Paths, lengths and change times of a table's files, to tell when it was rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))

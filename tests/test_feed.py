@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapcount.sources import feed
 from snapcount.sources.tables import read_table
@@ -182,3 +183,11 @@ def test_file_lateness_matches_plain_python(spark, medium):
             hours = (arrived[name] - max(kicks)).total_seconds() / 3600
             assert r["hours_after_kickoff"] == pytest.approx(hours)
             assert r["is_late"] == (hours > 24)
+
+
+def test_quotes_never_slow_or_lose_a_line(spark):
+    # Made-up lines: very many quotes, a quote that is never closed, a quote inside a value.
+    lines = [('"' * 100_000, 1), ('a,"b,c', 2), ('1,KST,"A,B",4,5,6,7,2,ru"n', 9)]
+    df = spark.createDataFrame([(x,) for x, _ in lines], "line string")
+    got = [r[0] for r in df.select(F.size(feed.split_fields(F.col("line")))).collect()]
+    assert got == [n for _, n in lines]
