@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapcount.llm.common import small_side, stored
-from snapcount.llm.components import connected_components
+from snapcount.llm.components import connected_components, merge_components
 from snapcount.llm.word_hash import mix, shingle_sets
 from snapcount.session import ship_package
 
@@ -275,8 +275,7 @@ def linked_groups(docs: DataFrame, shingles: DataFrame, profiles: DataFrame, thr
         ),
         "candidate-pairs",
     )
-    links = stored(similar(tested, docs, profiles, threshold), "similar-pairs")
-    groups = connected_components(links)
+    groups = connected_components(stored(similar(tested, docs, profiles, threshold), "similar-pairs"))
 
     members = lists.select("sig", "doc_id", "n")
     while True:
@@ -302,8 +301,7 @@ def linked_groups(docs: DataFrame, shingles: DataFrame, profiles: DataFrame, thr
         )
         more = stored(similar(fresh, docs, profiles, threshold), "similar-pairs")
         if more.limit(1).count():
-            links = links.union(more)
-            groups = connected_components(links)
+            groups = merge_components(groups, more)
         tested = tested.union(fresh)
         members = open_lists.where(F.col("rank") > PIVOTS).select("sig", "doc_id", "n")
 

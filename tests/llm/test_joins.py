@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from snapcount.llm import line_spread, phrase_index, shingle_join
+from snapcount.llm import components, line_spread, phrase_index, shingle_join
 from tests.llm.conftest import prose
 
 DOC = "doc_id long, text string"
@@ -39,6 +39,14 @@ def test_groups_of_no_documents(docs):
     assert shingle_join.similarity_groups(docs([], DOC)).count() == 0
 
 
+def test_new_links_merge_groups(docs):
+    links = lambda pairs: docs(pairs, "a long, b long")
+    groups = components.connected_components(links([(5, 6), (6, 7), (1, 2), (9, 10)]))
+    merged = components.merge_components(groups, links([(7, 2), (20, 10), (31, 30), (5, 6)]))
+    assert {tuple(r) for r in merged.collect()} == {(1, 1), (2, 1), (5, 1), (6, 1), (7, 1), (9, 9), (10, 9), (20, 9), (30, 30), (31, 30)}
+    assert merged.count() == 10
+
+
 def brute_hits(rows, items, window):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     tokens = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
