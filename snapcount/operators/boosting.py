@@ -107,6 +107,13 @@ def bin_rows(df: DataFrame, binning: H.Binning, keep: Sequence[str]) -> DataFram
     return df.select(*keep, *[c for c in feats if c not in keep]).mapInPandas(fn, schema)
 
 
+def with_folds(df: DataFrame, features: Sequence[str], label: str, n_folds: int, seed: int) -> DataFrame:
+    """Add ``_rid``, a hash of the row's content, and ``_fold`` from it (0 without folds)."""
+    rid = F.xxhash64(*[F.col(c) for c in features], F.col(label), F.lit(seed))
+    fold = F.pmod(F.xxhash64(F.col("_rid"), F.lit(seed + 7919)), F.lit(n_folds)).cast("int") if n_folds > 0 else F.lit(0)
+    return df.withColumn("_rid", rid).withColumn("_fold", fold)
+
+
 def training_state(
     train: DataFrame,
     features: Sequence[str],
@@ -124,11 +131,7 @@ def training_state(
     :func:`snapcount.operators.histtree.training_partitions`.
     """
     feats = list(features)
-    coded = label_codes(train, label, classes).where(F.col("_y") >= 0)
-    rid = F.xxhash64(*[F.col(c) for c in feats], F.col(label), F.lit(seed))
-    coded = coded.withColumn("_rid", rid)
-    fold = F.pmod(F.xxhash64(F.col("_rid"), F.lit(seed + 7919)), F.lit(n_folds)).cast("int") if n_folds > 0 else F.lit(0)
-    coded = coded.withColumn("_fold", fold)
+    coded = with_folds(label_codes(train, label, classes).where(F.col("_y") >= 0), feats, label, n_folds, seed)
     binned = bin_rows(coded.select("_y", "_fold", "_rid", *feats), binning, ["_y", "_fold", "_rid"])
     k = len(classes)
     margin_cols = [f"_m{m}_{c}" for m in range(n_models) for c in range(k)]

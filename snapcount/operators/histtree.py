@@ -1,7 +1,8 @@
 """Histogram tree growth on Spark DataFrames.
 
 Trees are grown the way distributed tree learners do it: features are
-cut into at most ``max_bins`` ordered bins once; then, for every node
+cut into ordered bins once (every distinct value of integer features,
+quantiles of fractional ones); then, for every node
 being split, each partition sums per-row statistics into a histogram
 ``(node, feature, bin) -> stats``, the partial histograms are shuffled
 by node and summed, and the best split of each node is chosen from
@@ -34,6 +35,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType
 
 from snapcount.session import ship_package
 
@@ -49,8 +51,9 @@ class Binning:
     thresholds: list[np.ndarray]
 
     @property
-    def n_bins(self) -> int:
-        return max(len(t) for t in self.thresholds) + 1
+    def offsets(self) -> np.ndarray:
+        """Where each feature's bins begin when all are laid end to end; the last entry is their number."""
+        return np.cumsum([0, *(len(t) + 1 for t in self.thresholds)])
 
     def bin_matrix(self, x: np.ndarray) -> np.ndarray:
         """Bin index per value: the number of thresholds strictly below it."""
@@ -63,37 +66,26 @@ class Binning:
         return out
 
 
-def fit_binning(df: DataFrame, features: Sequence[str], max_bins: int = 256) -> Binning:
-    """Choose split candidates from ``df``: all distinct values when few, else quantiles.
+def fit_binning(df: DataFrame, features: Sequence[str], quantiles: int = 256) -> Binning:
+    """Choose split candidates from ``df`` by each feature's type.
 
-    One aggregation estimates each feature's distinct count and its
-    quantiles; one more collects the exact distinct values of the
-    low-cardinality features. Both results are bounded by ``max_bins``
-    per feature.
+    Integer features are measures with a natural range (seconds, yards,
+    scores): each of their distinct values is a candidate, however many
+    there are. Fractional features are cut at ``quantiles`` quantiles.
     """
     feats = list(features)
-    probs = [i / max_bins for i in range(1, max_bins)]
-    aggs = []
-    for i, f in enumerate(feats):
-        aggs.append(F.approx_count_distinct(F.col(f), 0.02).alias(f"d{i}"))
-        aggs.append(F.percentile_approx(F.col(f).cast("double"), probs, 4 * max_bins).alias(f"q{i}"))
-    row = df.agg(*aggs).collect()[0]
-    low = [f for i, f in enumerate(feats) if row[f"d{i}"] is not None and row[f"d{i}"] <= int(0.8 * max_bins)]
-    exact: dict[str, list[float]] = {f: [] for f in low}
-    if low:
-        long = df.select(
-            F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("v")) for f in low])).alias("r")
-        ).select("r.f", "r.v").where(F.col("v").isNotNull()).distinct()
-        for r in long.collect():
-            exact[r["f"]].append(r["v"])
-    thresholds = []
-    for i, f in enumerate(feats):
-        if f in exact and len(exact[f]) <= max_bins:
-            vals = np.unique(np.asarray(exact[f], dtype=np.float64))
-        else:
-            vals = np.unique(np.asarray([v for v in (row[f"q{i}"] or []) if v is not None], dtype=np.float64))
-        thresholds.append(vals)
-    return Binning(feats, thresholds)
+    whole = [f for f in feats if isinstance(df.schema[f].dataType, (IntegralType, BooleanType))]
+    cuts: dict[str, list[float]] = {f: [] for f in feats}
+    if whole:
+        pairs = F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("v")) for f in whole])
+        for f, v in df.select(F.explode(pairs).alias("r")).select("r.f", "r.v").where("v is not null").distinct().toLocalIterator():
+            cuts[f].append(v)
+    rest = [f for f in feats if f not in whole]
+    if rest:
+        probs = [i / quantiles for i in range(1, quantiles)]
+        found = df.agg(*[F.percentile_approx(F.col(f).cast("double"), probs, 4 * quantiles) for f in rest]).first()
+        cuts |= {f: values or [] for f, values in zip(rest, found)}
+    return Binning(feats, [np.unique(np.asarray(cuts[f], dtype=np.float64)) for f in feats])
 
 
 def training_partitions(spark, n_rows: int, min_rows: int = 8_000, max_rows: int = 1_000_000) -> int:
@@ -306,56 +298,48 @@ def best_split(rule: SplitRule, n_stats: int, group: pd.DataFrame) -> dict:
     return out
 
 
-def best_splits_dense(rule: SplitRule, n_stats: int, pdf: pd.DataFrame, n_feat: int, n_bins: int) -> list[dict]:
-    """Best split of every slot at once from summed histogram rows ``(slot, f, bin, s…, cnt)``.
+def best_splits_dense(rule: SplitRule, n_stats: int, pdf: pd.DataFrame, offsets: np.ndarray) -> list[dict]:
+    """Best split of every slot at once from histogram rows ``(slot, f, bin, s…, cnt)``.
 
-    The rows are laid into dense ``(slot, feature, bin)`` arrays; running
-    sums over bins give every candidate's left side. A candidate at an
-    empty bin repeats the partition of the previous non-empty bin, so
-    taking the first maximum (lowest feature, then lowest bin) picks the
-    same split as :func:`best_split`.
+    The rows are laid into one array of slots by bins, the features' bins
+    end to end at ``offsets``; running sums over a feature's bins give every
+    candidate's left side. A candidate at an empty bin repeats the partition
+    of the previous non-empty bin, so taking the first maximum (lowest
+    feature, then lowest bin) picks the same split as :func:`best_split`.
     """
     if len(pdf) == 0:
         return []
-    slots = np.unique(pdf["slot"].to_numpy())
-    pos = np.searchsorted(slots, pdf["slot"].to_numpy())
-    f = pdf["f"].to_numpy()
-    b = pdf["bin"].to_numpy()
-    ns = len(slots)
-    st = np.zeros((ns, n_feat, n_bins, n_stats))
-    cn = np.zeros((ns, n_feat, n_bins))
-    for i in range(n_stats):
-        np.add.at(st[..., i], (pos, f, b), pdf[f"s{i}"].to_numpy())
-    np.add.at(cn, (pos, f, b), pdf["cnt"].to_numpy())
-    first_f = np.array([np.min(f[pos == k]) for k in range(ns)])
-    tot = st[np.arange(ns), first_f].sum(axis=1)  # (ns, S)
-    tot_c = cn[np.arange(ns), first_f].sum(axis=1)  # (ns,)
-    left = np.cumsum(st, axis=2)[:, :, :-1, :]
-    left_c = np.cumsum(cn, axis=2)[:, :, :-1]
-    right = tot[:, None, None, :] - left
-    right_c = tot_c[:, None, None] - left_c
-    parent = rule.score(tot, tot_c)[:, None, None]
-    gain = rule.score(left, left_c) + rule.score(right, right_c) - parent
-    ok = rule.valid(left, left_c, right, right_c)
-    gain = np.where(ok, gain, -np.inf).reshape(ns, -1)
-    best = np.argmax(gain, axis=1)
-    out = []
-    for k in range(ns):
-        g = gain[k, best[k]]
-        row = {"slot": int(slots[k]), "tot_cnt": float(tot_c[k])}
-        for i in range(n_stats):
-            row[f"t{i}"] = float(tot[k, i])
-        if np.isfinite(g):
-            fk, bk = divmod(int(best[k]), n_bins - 1)
-            row.update(f=fk, bin=bk, gain=float(g), l_cnt=float(left_c[k, fk, bk]))
-            for i in range(n_stats):
-                row[f"l{i}"] = float(left[k, fk, bk, i])
-        else:
-            row.update(f=-1, bin=-1, gain=0.0, l_cnt=0.0)
-            for i in range(n_stats):
-                row[f"l{i}"] = 0.0
-        out.append(row)
-    return out
+    slots, pos = np.unique(pdf["slot"].to_numpy(), return_inverse=True)
+    ns, width = len(slots), int(offsets[-1])
+    cell = pos * width + offsets[pdf["f"].to_numpy()] + pdf["bin"].to_numpy()
+    sums = np.stack(
+        [np.bincount(cell, pdf[c].to_numpy(), ns * width).reshape(ns, width) for c in [*(f"s{i}" for i in range(n_stats)), "cnt"]], axis=-1
+    )
+    total = sums[:, : offsets[1]].sum(axis=1)
+    parent = rule.score(total[:, :-1], total[:, -1])
+    best = np.full(ns, -np.inf)
+    feature, cut = np.full(ns, -1), np.full(ns, -1)
+    chosen = np.zeros_like(total)
+    for f, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
+        if end - start < 2:
+            continue
+        left = np.cumsum(sums[:, start : end - 1], axis=1)
+        right = total[:, None] - left
+        sides = (left[..., :-1], left[..., -1], right[..., :-1], right[..., -1])
+        gain = rule.score(*sides[:2]) + rule.score(*sides[2:]) - parent[:, None]
+        gain = np.where(rule.valid(*sides), gain, -np.inf)
+        at = np.argmax(gain, axis=1)
+        top = gain[np.arange(ns), at]
+        better = top > best
+        best[better], feature[better], cut[better] = top[better], f, at[better]
+        chosen[better] = left[better, at[better]]
+    return [
+        {"slot": int(slots[k]), "f": int(feature[k]), "bin": int(cut[k]), "gain": float(best[k]) if feature[k] >= 0 else 0.0}
+        | {"tot_cnt": float(total[k, -1]), "l_cnt": float(chosen[k, -1])}
+        | {f"t{i}": float(total[k, i]) for i in range(n_stats)}
+        | {f"l{i}": float(chosen[k, i]) for i in range(n_stats)}
+        for k in range(ns)
+    ]
 
 
 # ---------------------------------------------------------------------------
@@ -474,7 +458,7 @@ def _partial_histograms(
     provider: StatsProvider,
     models: Sequence[ModelSpec],
     round_no: int,
-    n_bins: int,
+    offsets: np.ndarray,
     acc: list,
 ) -> None:
     """Append one block's sparse histogram ``(keys, sums)`` to ``acc``."""
@@ -482,7 +466,6 @@ def _partial_histograms(
     by_job: dict[int, list[tuple[int, int]]] = {}
     for slot, (j, node) in enumerate(frontier):
         by_job.setdefault(j, []).append((slot, node))
-    feat_off = np.arange(n_feat, dtype=np.int64) * n_bins
     for j, entries in by_job.items():
         stats, mask = provider.stats(block, jobs[j], models, round_no)
         node = route_bins(trees[j], block.bins)
@@ -496,7 +479,7 @@ def _partial_histograms(
         s = slot[keep]
         b = block.bins[keep].astype(np.int64)
         st = stats[keep]
-        keys = (s[:, None] * (n_feat * n_bins) + feat_off[None, :] + b).ravel()
+        keys = (s[:, None] * offsets[-1] + offsets[None, :-1] + b).ravel()
         rep = np.repeat(st, n_feat, axis=0)
         dense = acc[0] if acc and isinstance(acc[0], np.ndarray) else None
         if dense is not None:
@@ -564,7 +547,7 @@ def histogram_pass(
     models: Sequence[ModelSpec],
     rule: SplitRule,
     round_no: int,
-    n_bins: int,
+    offsets: np.ndarray,
     margin_adjust: Callable[[RowBlock], None] | None = None,
     driver_split_limit: int = 2_000_000,
     dense_limit: int = 1 << 20,
@@ -578,12 +561,11 @@ def histogram_pass(
     """
     ship_package(state.sparkSession)
     tree_arrays = [t.arrays() for t in trees]
-    n_feat = len(layout.bin_cols)
     n_stats = provider.n_stats
     scols = [f"s{i}" for i in range(n_stats)]
     hist_schema = "slot int, f int, bin int, " + ", ".join(f"{c} double" for c in scols) + ", cnt double"
 
-    key_space = len(frontier) * n_feat * n_bins
+    key_space = len(frontier) * int(offsets[-1])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A dense table when the key space is small, else sparse pieces.
@@ -594,15 +576,15 @@ def histogram_pass(
             block = layout.block(pdf)
             if margin_adjust is not None:
                 margin_adjust(block)
-            _partial_histograms(block, jobs, tree_arrays, frontier, provider, models, round_no, n_bins, acc)
+            _partial_histograms(block, jobs, tree_arrays, frontier, provider, models, round_no, offsets, acc)
+            if len(acc) > 1:
+                acc[:] = [_reduce_partials(acc)]
         if not acc or (isinstance(acc[0], np.ndarray) and not acc[0][:, -1].any()):
             return
         keys, vals = _reduce_partials(acc)
-        out = {
-            "slot": (keys // (n_feat * n_bins)).astype(np.int32),
-            "f": ((keys // n_bins) % n_feat).astype(np.int32),
-            "bin": (keys % n_bins).astype(np.int32),
-        }
+        slot, place = np.divmod(keys, offsets[-1])
+        f = np.searchsorted(offsets, place, side="right") - 1
+        out = {"slot": slot.astype(np.int32), "f": f.astype(np.int32), "bin": (place - offsets[f]).astype(np.int32)}
         for i, c in enumerate(scols):
             out[c] = vals[:, i]
         out["cnt"] = vals[:, -1]
@@ -631,20 +613,18 @@ def histogram_pass(
         return pd.DataFrame([row])
 
     hist = state.mapInPandas(partial, hist_schema)
-    n_feat_bins = n_feat * n_bins
-    bound = len(frontier) * n_feat_bins
-    if layout.n_partitions and layout.n_partitions * bound <= driver_split_limit:
+    if layout.n_partitions and layout.n_partitions * key_space <= driver_split_limit:
         # Few partitions and a small histogram bound: the partial sums of
         # every partition fit on the driver together, so skip the shuffle.
-        rows = best_splits_dense(rule, n_stats, hist.toArrow().to_pandas(), n_feat, n_bins)
+        rows = best_splits_dense(rule, n_stats, hist.toArrow().to_pandas(), offsets)
     else:
         summed = (
             hist.groupBy("slot", "f", "bin").agg(*[F.sum(c).alias(c) for c in scols], F.sum("cnt").alias("cnt"))
         )
-        if bound <= driver_split_limit:
-            # The summed histogram is bounded by nodes x features x bins;
+        if key_space <= driver_split_limit:
+            # The summed histogram is bounded by nodes x bins;
             # when that bound is small, choose the splits on the driver.
-            rows = best_splits_dense(rule, n_stats, summed.toArrow().to_pandas(), n_feat, n_bins)
+            rows = best_splits_dense(rule, n_stats, summed.toArrow().to_pandas(), offsets)
         else:
             rows = [r.asDict() for r in summed.groupBy("slot").applyInPandas(find, best_schema).collect()]
     result = {}
@@ -680,7 +660,7 @@ class GrowthPolicy:
     """
 
     mode: str = "level"
-    max_depth: int = 5
+    max_depth: float = 5
     max_splits: int | None = None
     min_split_rows: float = 2.0
     min_gain: float = 1e-9
@@ -704,7 +684,7 @@ def grow(
     frontiers: list[list[int]] = [[0] for _ in jobs]
     candidates: list[dict[int, dict]] = [dict() for _ in jobs]
     n_splits = [0 for _ in jobs]
-    n_bins = binning.n_bins
+    offsets = binning.offsets
 
     def splittable(t: Tree, node: int) -> bool:
         if t.depth[node] >= policy.max_depth:
@@ -718,7 +698,7 @@ def grow(
     while any(frontiers):
         flat = [(j, nd) for j, fr in enumerate(frontiers) for nd in fr]
         res = histogram_pass(
-            state, layout, jobs, trees, flat, provider, models, rule, round_no, n_bins, margin_adjust
+            state, layout, jobs, trees, flat, provider, models, rule, round_no, offsets, margin_adjust
         )
         new_frontiers: list[list[int]] = [[] for _ in jobs]
         for slot, (j, nd) in enumerate(flat):

@@ -59,7 +59,7 @@ class Fitted:
 
 # Baseline tree settings: split nodes of at least 10 rows whose deviance is at
 # least 1% of the root's; each child keeps at least 5 rows.
-DEVIANCE_TREE = dict(criterion="deviance", max_depth=30, min_child_rows=5, min_split_rows=10, mindev=0.01)
+DEVIANCE_TREE = dict(criterion="deviance", min_child_rows=5, min_split_rows=10, mindev=0.01)
 
 
 def deviance_tree(spark: SparkSession, folder: str) -> Fitted:
@@ -352,13 +352,8 @@ def newton_boost_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     table = spark.createDataFrame(rows, "eta double, max_depth int, gamma double, mean_accuracy double, sd_accuracy double, is_best boolean")
     best = next(r for r in rows if r["is_best"])
     chosen = next(p for p in settings if p.learning_rate == best["eta"] and p.max_depth == best["max_depth"] and p.gamma == best["gamma"])
-    train, test = _train_test(spark, folder)
-    refit = _memo(
-        spark,
-        folder,
-        ("newton_refit", chosen),
-        lambda: tuning.fit_newton(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, chosen),
-    )
+    _, test = _train_test(spark, folder)
+    refit = newton_model(spark, folder, chosen).model
     scored = B.predict_proba(test, refit).select(F.col("play_type").alias("actual"), "predicted")
     evaluate.recall_table(scored).createOrReplaceTempView("newton_boost_tuned_test_recall")
     return table

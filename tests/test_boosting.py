@@ -97,7 +97,7 @@ def _same(a, b):
 def test_newton_matches_numpy(spark, partitions):
     rows = _data()
     df = spark.createDataFrame(rows, "x0 bigint, x1 bigint, x2 double, label string")
-    binning = H.fit_binning(df, FEATURES, max_bins=16)
+    binning = H.fit_binning(df, FEATURES, quantiles=16)
     params = B.BoostParams("newton", n_rounds=3, learning_rate=0.3, max_depth=3, min_child_weight=0.8)
     state, layout = B.training_state(df, FEATURES, "label", CLASSES, binning, partitions=partitions)
     (ens,) = B.train_boosted(state, layout, binning, CLASSES, [params], [-1], fold_every=2, checkpoint_every=1)

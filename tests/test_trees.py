@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from snapcount.operators import histtree as H
 from snapcount.operators import trees as T
+from snapcount.operators.boosting import training_state
 
 FEATURES = ["x0", "x1"]
 CLASSES = ["a", "b", "c"]
@@ -82,3 +83,23 @@ def test_cost_complexity_rule():
     assert t.feature[0] == 0
     T.prune_cost_complexity(t, 0.6)
     assert t.feature[0] == -1
+
+
+def test_split_of_a_feature_with_many_values_is_exact(spark):
+    rows = [(i, i % 3, "a" if i <= 1234 else "b") for i in range(2000)]
+    df = spark.createDataFrame(rows, "x0 bigint, x1 bigint, label string")
+    t = T.fit_tree(df, FEATURES, "label", CLASSES).tree
+    assert (t.feature[0], t.threshold[0], t.n_nodes) == (0, 1234.0, 3)
+
+
+def test_every_way_of_summing_histograms_finds_the_same_splits(spark):
+    df, _ = _frame(spark, seed=9)
+    binning = H.fit_binning(df, FEATURES)
+    state, layout = training_state(df, FEATURES, "label", CLASSES, binning, partitions=3)
+    root = [H.Tree()]
+    args = (state, layout, [H.TreeJob(0, -1)], root, [(0, 0)], H.ClassCounts(3), [H.ModelSpec()], H.SplitRule("gini"), 0, binning.offsets)
+    small = H.histogram_pass(*args)[0]
+    summed = 2 * int(binning.offsets[-1])  # fits once summed, but not one histogram per partition
+    for limits in ({"driver_split_limit": 0}, {"driver_split_limit": 0, "dense_limit": 0}, {"driver_split_limit": summed}):
+        large = H.histogram_pass(*args, **limits)[0]
+        assert all(np.allclose(small[k], large[k]) for k in small)
