@@ -10,11 +10,15 @@ first few of each in one common order, rare shingles first:
   an inverted list.
 
 The size where subsets stop being cheaper than list scans follows from
-the measured cost of false candidates. Lists of thousands of near copies
-are not multiplied out: members are compared with a pivot first, and only
-members that are still in different groups are compared with each other.
-No similar pair is missed by this, since a skipped pair is already known
-to be linked.
+the measured cost of false candidates. The place of a signature in the
+order also bounds the size of a similar partner, since the elements before
+it are not shared. So a passage that many otherwise different documents
+repeat makes long lists, but few candidates.
+
+Lists of thousands of near copies are not multiplied out: members are
+compared with a pivot first, and only members that are still in different
+groups are compared with each other. No similar pair is missed by this,
+since a skipped pair is already known to be linked.
 """
 
 from __future__ import annotations
@@ -37,7 +41,8 @@ SLICE = 1 << 13  # counters per sketch row
 LIST_ROWS = 4096  # expected rows of one part of a long inverted list
 PROFILE = 256  # counts per document that bound its overlap with another
 CHECK_COST = 4.0  # cost of checking a false candidate, in signature rows
-PIVOTS = 16  # members of a list that are compared with all others in one round
+PIVOTS = 16  # members of a list that are compared with all others in the first round
+MORE_PIVOTS = 4  # growth of that number from round to round
 
 
 def counter(shingles: np.ndarray) -> np.ndarray:
@@ -142,7 +147,11 @@ def prefix_length(n, threshold: int):
 
 
 def signatures(docs: DataFrame, levels: np.ndarray, step: float, shared: float, threshold: int) -> DataFrame:
-    """``sig, part, doc_id, n_shingles`` of every set with more than one shingle."""
+    """``sig, part, parts, doc_id, n, most`` of every set with more than one shingle.
+
+    ``most`` is the largest size of a similar set for which the signature
+    is the first that both share.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     limit = light_limit(threshold, shared)
     # Lists of frequent shingles are dealt out in parts of about LIST_ROWS.
@@ -150,7 +159,7 @@ def signatures(docs: DataFrame, levels: np.ndarray, step: float, shared: float,
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, found = [], [], []
+            rows, sizes, partners, found = [], [], [], []
             for row, shingles in shingle_sets(batch.column(1)):
                 n = len(shingles)
                 if n < 2:
@@ -160,36 +169,39 @@ def signatures(docs: DataFrame, levels: np.ndarray, step: float, shared: float,
                 first = prefix_length(n, threshold)
                 lead = np.partition(order, min(first, n - 1))[: first + 1]
                 lead.sort()
-                own = []
+                own, left = [], []
                 if 100 * n >= threshold * limit:
                     own.append(lead[:first])
+                    left.append(n - np.arange(first))
                 if n <= limit:
                     i, j = np.triu_indices(len(lead), 1)
                     top = np.maximum(lead[i], lead[j]) & np.uint64(15 << 59)
                     own.append(top | (mix(lead[i] * np.uint64(3) + lead[j]) >> np.uint64(5)))
+                    left.append(n - j + 1)
                 own = np.concatenate(own)
                 rows.append(np.full(len(own), row))
                 sizes.append(np.full(len(own), n))
+                partners.append((100 + threshold) * np.concatenate(left) // threshold - n)
                 found.append(own)
                 if len(found) == 2000:
-                    yield table(batch, rows, sizes, found)
-                    rows, sizes, found = [], [], []
+                    yield table(batch, rows, sizes, partners, found)
+                    rows, sizes, partners, found = [], [], [], []
             if found:
-                yield table(batch, rows, sizes, found)
+                yield table(batch, rows, sizes, partners, found)
 
-    def table(batch: pa.RecordBatch, rows: list, sizes: list, found: list) -> pa.RecordBatch:
+    def table(batch: pa.RecordBatch, rows: list, sizes: list, partners: list, found: list) -> pa.RecordBatch:
         sig, row = np.concatenate(found), np.concatenate(rows)
         spread = parts[(sig >> np.uint64(59)).astype(np.int64)]
         part = np.where(spread > 1, mix(row.astype(np.uint64) + sig).astype(np.uint64) % spread.astype(np.uint64), 0)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(sig.astype(np.int64)), pa.array(part.astype(np.int32)), pa.array(spread.astype(np.int32)),
-                batch.column(0).take(pa.array(row)), pa.array(np.concatenate(sizes).astype(np.int32)),
+                batch.column(0).take(pa.array(row)), *(pa.array(np.concatenate(c).astype(np.int32)) for c in (sizes, partners)),
             ],
-            names=["sig", "part", "parts", "doc_id", "n"],
+            names=["sig", "part", "parts", "doc_id", "n", "most"],
         )
 
-    return docs.select("doc_id", "text").mapInArrow(partition, f"sig long, part int, parts int, doc_id {id_type}, n int")
+    return docs.select("doc_id", "text").mapInArrow(partition, f"sig long, part int, parts int, doc_id {id_type}, n int, most int")
 
 
 def possible(pairs: DataFrame, profiles: DataFrame, threshold: int) -> DataFrame:
@@ -248,62 +260,76 @@ def linked_groups(docs: DataFrame, shingles: DataFrame, profiles: DataFrame, thr
 
     ``shingles`` are the documents' signatures and ``profiles`` their summaries.
     """
-    alike = 100 * F.least("n", "m") >= threshold * F.greatest("n", "m")
 
     def candidates(rows: DataFrame) -> DataFrame:
-        """Distinct ordered pairs from rows ``x, n, y, m`` whose sizes allow the similarity."""
-        return rows.where((F.col("x") != F.col("y")) & alike).select(
+        """Distinct ordered pairs from rows ``x, n, most, y, m, most_y`` that their sizes and places allow."""
+        return rows.where("x <> y and m <= most and n <= most_y").select(
             F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
         ).distinct()
 
+    # The smaller set of a similar pair can have a partner of its own size or more: only such members serve as pivots.
+    leads = F.col("most") >= F.col("n")
     part = Window.partitionBy("sig", "part")
     lists = stored(
-        shingles.withColumn("pivot", F.min(F.struct("doc_id", "n")).over(part))
+        shingles.withColumn("pivot", F.min(F.when(leads, F.struct("doc_id", "n", "most"))).over(part))
+        .withColumn("first", F.min("doc_id").over(part))
         .withColumn("last", F.max("doc_id").over(part))
-        .where((F.col("pivot.doc_id") != F.col("last")) | (F.col("parts") > 1))
-        .select("sig", "parts", "doc_id", "n", "pivot"),
+        .where("parts > 1 or (first <> last and pivot is not null)")
+        .select("sig", "parts", "doc_id", "n", "most", "pivot"),
         "inverted-lists",
     )
     # Members against the pivot of their part, then the pivots of one list's parts against each other's first.
-    heads = lists.where("parts > 1 and doc_id = pivot.doc_id").select(
-        F.col("doc_id").alias("x"), "n", F.min("pivot").over(Window.partitionBy("sig")).alias("top")
-    )
+    heads = lists.where("parts > 1 and doc_id = pivot.doc_id").withColumn("pivot", F.min("pivot").over(Window.partitionBy("sig")))
     tested = stored(
         candidates(
-            lists.select(F.col("doc_id").alias("x"), "n", F.col("pivot.doc_id").alias("y"), F.col("pivot.n").alias("m"))
-            .union(heads.select("x", "n", "top.doc_id", "top.n"))
+            lists.select("doc_id", "n", "most", "pivot").union(heads.select("doc_id", "n", "most", "pivot")).select(
+                F.col("doc_id").alias("x"), "n", "most",
+                F.col("pivot.doc_id").alias("y"), F.col("pivot.n").alias("m"), F.col("pivot.most").alias("most_y"),
+            )
         ),
         "candidate-pairs",
     )
     groups = connected_components(stored(similar(tested, docs, profiles, threshold), "similar-pairs"))
 
-    members = lists.select("sig", "doc_id", "n")
+    members, pivots_each = lists.select("sig", "doc_id", "n", "most"), PIVOTS
     while True:
         placed = members.join(small_side(groups), F.col("doc_id") == F.col("id"), "left").select(
-            "sig", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+            "sig", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("component")
         )
-        torn = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        order = Window.partitionBy("sig").orderBy("peers", "doc_id")
+        torn = (
+            placed.groupBy("sig")
+            .agg(
+                F.min("component").alias("low"), F.max("component").alias("high"),
+                F.min(F.when(leads, F.col("n"))).alias("least_n"), F.max(F.when(leads, F.col("most"))).alias("reach"),
+            )
+            .where("low <> high and least_n is not null")
+            .select("sig", "least_n", "reach")
+        )
+        order = Window.partitionBy("sig").orderBy(F.col("leads").desc(), "peers", "doc_id")
         open_lists = stored(
-            placed.join(small_side(stored(torn.select("sig"), "open-lists")), "sig", "left_semi")
+            placed.join(small_side(stored(torn, "open-lists")), "sig")
+            .where("least_n <= most and n <= reach")
+            .withColumn("leads", leads)
             .withColumn("peers", F.count(F.lit(1)).over(Window.partitionBy("sig", "component")))
-            .withColumn("rank", F.row_number().over(order)),
+            .withColumn("rank", F.row_number().over(order))
+            .drop("least_n", "reach"),
             "open-members",
         )
         if not open_lists.limit(1).count():
             return groups
-        pivots = open_lists.where(F.col("rank") <= PIVOTS).select(
-            "sig", F.col("doc_id").alias("y"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("rank").alias("at")
+        pivots = open_lists.where(F.col("leads") & (F.col("rank") <= pivots_each)).select(
+            "sig", F.col("doc_id").alias("y"), F.col("n").alias("m"), F.col("most").alias("most_y"),
+            F.col("component").alias("other"), F.col("rank").alias("at"),
         )
         met = open_lists.join(pivots, "sig").where("component <> other and at < rank")
-        fresh = stored(
-            candidates(met.select(F.col("doc_id").alias("x"), "n", "y", "m")).join(tested, ["a", "b"], "left_anti"), "candidate-pairs"
-        )
-        more = stored(similar(fresh, docs, profiles, threshold), "similar-pairs")
-        if more.limit(1).count():
-            groups = merge_components(groups, more)
-        tested = tested.union(fresh)
-        members = open_lists.where(F.col("rank") > PIVOTS).select("sig", "doc_id", "n")
+        fresh = stored(candidates(met.withColumnRenamed("doc_id", "x")).join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
+        if fresh.limit(1).count():
+            more = stored(similar(fresh, docs, profiles, threshold), "similar-pairs")
+            if more.limit(1).count():
+                groups = merge_components(groups, more)
+            tested = tested.union(fresh)
+        members = open_lists.where(~F.col("leads") | (F.col("rank") > pivots_each)).select("sig", "doc_id", "n", "most")
+        pivots_each *= MORE_PIVOTS
 
 
 def similarity_groups(docs: DataFrame, threshold: int = 75) -> DataFrame:

@@ -35,6 +35,15 @@ def test_groups_equal_brute_force(docs):
     assert {tuple(r) for r in got} == brute_groups(rows)
 
 
+@pytest.mark.parametrize("shared", [6, 30, 90])
+def test_common_passage_with_own_words(docs, shared):
+    passage = prose(5, shared)
+    rows = [(i, " ".join(f"own{i}w{k}" for k in range(i % 23)) + " " + passage) for i in range(44)]
+    rows += [(100 + i, passage + " " + " ".join(f"tail{i % 4}w{k}" for k in range(i))) for i in range(0, 40, 3)]
+    got = shingle_join.similarity_groups(docs(rows, DOC)).collect()
+    assert {tuple(r) for r in got} == brute_groups(rows)
+
+
 def test_groups_of_no_documents(docs):
     assert shingle_join.similarity_groups(docs([], DOC)).count() == 0
 
