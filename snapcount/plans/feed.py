@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcount.plans.common import feed_lines
+from snapcount.session import fresh_dir
 from snapcount.sources import feed
 from snapcount.sources.tables import read_table
 
@@ -16,8 +17,15 @@ def feed_parse_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines the typed parse rejects, with the reason, for quarantine."""
-    return feed.rejected_feed_lines(feed_lines(spark, folder))
+    """Put feed lines that the typed parse rejects, with the reason, in a table of their own.
+
+    The table is a new Parquet folder under the session's shared folder.
+    Returns what it holds.
+    """
+    rejected = feed.rejected_feed_lines(feed_lines(spark, folder))
+    path = fresh_dir(spark, "rejected-feed-lines")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def feed_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
