@@ -191,3 +191,14 @@ def test_quotes_never_slow_or_lose_a_line(spark):
     df = spark.createDataFrame([(x,) for x, _ in lines], "line string")
     got = [r[0] for r in df.select(F.size(feed.split_fields(F.col("line")))).collect()]
     assert got == [n for _, n in lines]
+
+
+def test_rejected_lines_have_their_own_table(spark, odd):
+    from snapcount.plans import feed as jobs
+    from snapcount.plans.common import feed_lines
+
+    kept = jobs.feed_rejected_lines(spark, odd)
+    assert all("rejected-feed-lines" in path for path in kept.inputFiles())
+    want = feed.rejected_feed_lines(feed_lines(spark, odd))
+    assert kept.count() == want.count() > 0
+    assert kept.exceptAll(want).isEmpty()
