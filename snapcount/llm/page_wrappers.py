@@ -2,10 +2,11 @@
 
 Pages of one host come from few templates. Their token streams are
 aligned one after another into a wrapper, a regular expression without
-alternatives: parts that only some pages have become optional, parts that
-recur become repeated groups, and text that differs becomes a text slot.
-The wrapper then tells the site's article slots from its template text
-and its menus, adverts and other side matter.
+alternatives: parts that recur become repeated groups, and text that
+differs becomes a text slot. The article is the text that varies between
+a site's pages, without template text and groups of links. Names of tags
+and classes are hints: they rule out side matter, and article elements
+are preferred where they hold most of the varying text.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,43 +51,60 @@ SIDE_WORDS = re.compile(
     r"notice|alert|popup|modal|comments?|replies|discussion|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget)"
     r"(?:$|[^a-z])"
 )
-TEMPLATE_PAGES = 3  # distinct pages with the same text outside the article that make it template text
+# Distinct pages with the same text in one slot that make it template text. Article
+# elements need more, since a few near copies of one article share a headline.
+TEMPLATE_PAGES = 3
+TEMPLATE_ARTICLES = 10
+
+Block = tuple[str, str, int]
 
 
 @dataclass
 class Slot:
-    """One part of a wrapper: text slots under ``paths``, read in this order."""
+    """One part of a wrapper: text under ``paths``, read in this order."""
 
     paths: tuple[str, ...]
-    text: str | None = None  # the same text on all pages so far, or None
+    marks: list[int] | None  # fingerprints of its texts if all pages have the same, else None
+    pages: list[int]  # fingerprints of up to TEMPLATE_ARTICLES distinct pages
+    chars: int
+    linked: int  # characters within links
     repeated: bool = False
-    optional: bool = False
-    pages: int = 1
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """The page's text blocks with the path of elements around each.
+def fingerprint(*texts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(texts).encode("utf-8", "replace"), digest_size=7).digest(), "big")
+
+
+def blocks(page: str) -> list[Block]:
+    """The page's text blocks: path of elements around each, text, and characters within links.
 
     Path steps are tags with their classes, ids and roles (numbers left
     out). Character references are decoded and white space is one space.
     """
-    found: list[tuple[str, str]] = []
+    found: list[Block] = []
     stack: list[tuple[str, str]] = []
     text: list[str] = []
+    in_link, linked = False, 0
 
     def close_block() -> None:
+        nonlocal in_link, linked
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            found.append(("/".join(step for _, step in stack), words))
+            found.append(("/".join(step for _, step in stack), words, min(linked, len(words))))
+        # A link whose end tag is missing ends with its block.
+        in_link, linked = False, 0
 
     for token in TOKEN.finditer(page):
         if token["text"]:
             text.append(token["text"])
+            linked += in_link * len(token["text"])
             continue
         tag = (token["tag"] or "").lower()
         if tag == "br":
             text.append(" ")
+        elif tag == "a":
+            in_link = not token["end"]
         elif tag and tag not in INLINE:
             close_block()
             open_tags = [t for t, _ in stack]
@@ -100,23 +121,29 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def folded(page: Iterable[tuple[str, str]]) -> list[Slot]:
+def folded(page: list[Block]) -> list[Slot]:
     """A page as a wrapper of its own, with adjacent repeats of up to four slots as groups."""
+    # Copies of an article count as one page, whatever adverts stand around them.
+    pages = [fingerprint(*(text for path, text, _ in page if not side_matter(path)))]
     slots: list[Slot] = []
-    for path, text in page:
-        slots.append(Slot((path,), text))
+
+    def group(n: int, paths: tuple[str, ...]) -> None:
+        """Put one repeated group in the place of the last ``n`` slots."""
+        parts = slots[-n:]
+        marks = [m for s in parts for m in s.marks or ()]
+        slots[-n:] = [Slot(paths, marks, pages, sum(s.chars for s in parts), sum(s.linked for s in parts), repeated=True)]
+
+    for path, text, linked in page:
+        slots.append(Slot((path,), [fingerprint(path, text)], pages, len(text), linked))
         for width in range(1, 5):
             if len(slots) < 2 * width and not (width == 1 and len(slots) > 1):
                 break
-            last = slots[-width:]
-            paths = tuple(p for s in last for p in s.paths)
+            paths = tuple(p for s in slots[-width:] for p in s.paths)
             if len(slots) > width and slots[-width - 1].paths == paths and (slots[-width - 1].repeated or width == 1):
-                del slots[-width:]
-                slots[-1] = Slot(paths, None, repeated=True)
+                group(width + 1, paths)
                 break
             if width > 1 and tuple(p for s in slots[-2 * width : -width] for p in s.paths) == paths:
-                del slots[-2 * width :]
-                slots.append(Slot(paths, None, repeated=True))
+                group(2 * width, paths)
                 break
     return slots
 
@@ -132,14 +159,15 @@ def align(wrapper: list[Slot], page: list[Slot]) -> list[Slot]:
     for kind, a0, a1, b0, b1 in steps:
         if kind == "equal":
             for x, y in zip(wrapper[a0:a1], page[b0:b1], strict=True):
-                same = x.text if x.text == y.text else None
-                merged.append(Slot(x.paths, same, x.repeated or y.repeated, x.optional or y.optional, x.pages + y.pages))
+                same = x.marks if x.marks == y.marks else None
+                pages = x.pages if len(x.pages) == TEMPLATE_ARTICLES else sorted({*x.pages, *y.pages})[:TEMPLATE_ARTICLES]
+                merged.append(Slot(x.paths, same, pages, x.chars + y.chars, x.linked + y.linked, x.repeated or y.repeated))
         else:
-            for slot in wrapper[a0:a1] + page[b0:b1]:
-                merged.append(Slot(slot.paths, slot.text, slot.repeated, True, slot.pages))
+            merged += wrapper[a0:a1] + page[b0:b1]
     return merged
 
 
+@lru_cache(maxsize=100_000)
 def side_matter(path: str) -> bool:
     """Whether a path leads through a menu, advert or other side matter.
 
@@ -156,16 +184,33 @@ def side_matter(path: str) -> bool:
     return False
 
 
+@lru_cache(maxsize=100_000)
 def in_main(path: str) -> bool:
     return any(step.partition(".")[0] in MAIN or "role main" in step for step in path.split("/"))
 
 
-def article_slots(wrapper: list[Slot]) -> tuple[list[str], list[str]]:
-    """Paths of the article's text, and template texts that do not belong to it."""
-    paths = {p for s in wrapper for p in s.paths if not side_matter(p)}
-    article = {p for p in paths if in_main(p)}
-    fixed = {s.text for s in wrapper if s.text and s.pages >= TEMPLATE_PAGES and not in_main(s.paths[0])}
-    return sorted(article or paths), sorted(fixed)
+def article_slots(wrapper: list[Slot]) -> tuple[dict[str, float], set[int]]:
+    """Characters of varying text under each path that can hold an article, and marks of template text."""
+    varying: dict[str, float] = defaultdict(float)
+    fixed: set[int] = set()
+    for slot in wrapper:
+        if slot.marks and len(slot.pages) >= (TEMPLATE_ARTICLES if in_main(slot.paths[0]) else TEMPLATE_PAGES):
+            fixed.update(slot.marks)
+        elif not (slot.repeated and 2 * slot.linked > slot.chars):
+            for path in slot.paths:
+                if not side_matter(path):
+                    varying[path] += slot.chars / len(slot.paths)
+    return dict(varying), fixed
+
+
+def article_text(page: list[Block], varying: dict[str, float], fixed: set[int]) -> str:
+    """The page's article, by what :func:`article_slots` tells of its site."""
+    kept = [(path, text) for path, text, _ in page if path in varying and fingerprint(path, text) not in fixed]
+    paths = {path for path, _ in kept}
+    main = {path for path in paths if in_main(path)}
+    if 2 * sum(varying[p] for p in main) >= sum(varying[p] for p in paths):
+        paths = main
+    return " ".join(text for path, text in kept if path in paths)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -216,7 +261,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     wrappers = stored(infer_wrappers(pages), "page-wrappers")
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[set[str], set[str]]] = {}
+        known: dict[str, tuple[dict[str, float], set[int]]] = {}
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
@@ -224,10 +269,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                     if len(known) > 1000:
                         known.clear()
                     slots = [Slot(**s) for s in json.loads(wrapper or "[]")]
-                    known[wrapper] = tuple(map(set, article_slots(slots)))
-                article, fixed = known[wrapper]
-                kept = [text for path, text in blocks(page.as_py() or "") if path in article and (text not in fixed or in_main(path))]
-                texts.append(" ".join(kept))
+                    known[wrapper] = article_slots(slots)
+                texts.append(article_text(blocks(page.as_py() or ""), *known[wrapper]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=["page_id", "url", "text", "n_chars"],

@@ -122,6 +122,18 @@ def test_articles_without_side_matter(docs):
     assert got[10] == "" and got[11] == "" and got[12] == "plain text"
 
 
+def page_texts(docs, rows):
+    return {r.page_id: r.text for r in page_wrappers.extract_main_text(docs(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_articles_are_found_without_telling_names(docs):
+    links = "".join(f"<li><a href=/{{0}}/{k}>Topic {k} {{0}}</a></li>" for k in range(4))
+    page = f"<body><main><div>Welcome to our site</div><ul>{links}</ul><div><h1>Title {{0}}</h1><p>First {{0}}</p><p>Second</p></div></main></body>"
+    for start, html in ((0, page), (50, page.replace("main>", "div>"))):
+        got = page_texts(docs, [(i, "https://a.example/x", html.format(i)) for i in range(start, start + 12)])
+        assert got == {i: f"Title {i} First {i} Second" for i in range(start, start + 12)}
+
+
 def test_rules_then_link_trust(docs):
     link = '<a class="x" href="https://{}/p">l</a>'
     rows = [
