@@ -134,6 +134,17 @@ def test_articles_are_found_without_telling_names(docs):
         assert got == {i: f"Title {i} First {i} Second" for i in range(start, start + 12)}
 
 
+def test_pages_of_other_templates_keep_their_articles(docs):
+    rows = [(i, "https://a.example/x", f"<body><div><h1>Title {i}</h1><p>Text {i}</p></div></body>") for i in range(4)]
+    rows += [(9, "https://a.example/y", "<body><article><p>Other text</p></article></body>")]
+    assert page_texts(docs, rows) == {i: f"Title {i} Text {i}" for i in range(4)} | {9: "Other text"}
+
+
+def test_copies_of_a_page_are_no_template(docs):
+    rows = [(i, "https://a.example/x", f"<body><div class=ad>Buy {i}</div><h1>Title</h1><p>Text</p></body>") for i in range(5)]
+    assert page_texts(docs, rows) == dict.fromkeys(range(5), "Title Text")
+
+
 def test_rules_then_link_trust(docs):
     link = '<a class="x" href="https://{}/p">l</a>'
     rows = [
