@@ -1,7 +1,8 @@
 """Removal of boilerplate lines, found by the number of sites that carry them.
 
 A line that stands on many sites (licence lines, headers, syndicated
-passages) says nothing about a document. HyperLogLog sketches of the
+passages) says nothing about a document. Short lines also meet by chance,
+so they need more sites than long ones. HyperLogLog sketches of the
 sites per line merge in the aggregation, so a line on a third of all
 documents costs one sketch per task; only lines whose estimate lies near
 the threshold are counted exactly.
@@ -17,6 +18,9 @@ from snapcount.llm.common import small_side, stored
 LG_CONFIG = 9
 # Relative standard error of an estimate with 2**LG_CONFIG registers.
 ERROR = 1.04 / 2 ** (LG_CONFIG / 2)
+# A line of more words is no chance repeat: two sites are enough.
+LONG_WORDS = 50
+LONG_SITES = 2
 
 
 def line_key(line: Column) -> Column:
@@ -25,40 +29,50 @@ def line_key(line: Column) -> Column:
     return F.struct(F.xxhash64(trimmed).alias("a"), F.xxhash64(F.lit(1), trimmed).alias("b"))
 
 
+def is_long(line: Column) -> Column:
+    """Whether a line has more than ``LONG_WORDS`` words."""
+    # Most lines are too short to hold so many, so their words are not counted.
+    return (F.length(line) > 2 * LONG_WORDS) & (F.regexp_count(line, F.lit(r"\S+")) > LONG_WORDS)
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, site, key`` of every line that is not blank."""
+    """``doc_id, site, key, long`` of every line that is not blank."""
     return (
         docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
         .where(F.trim("line") != "")
-        .select("doc_id", "site", line_key(F.col("line")).alias("key"))
+        .select("doc_id", "site", line_key(F.col("line")).alias("key"), is_long(F.col("line")).alias("long"))
     )
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Lines on at least ``min_sites`` distinct sites: ``key, first_doc, n_sites``.
+    """Lines on enough distinct sites: ``key, first_doc, n_sites``.
 
+    Long lines need ``LONG_SITES`` of them, others ``min_sites``.
     ``n_sites`` is exact near the threshold and an estimate above it.
     Lines of documents without a site count for no site.
     """
+    needed = F.when(F.col("long"), min(LONG_SITES, min_sites)).otherwise(min_sites)
     spread = stored(
         lines.groupBy("key")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_CONFIG))).alias("n_sites"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("n_sites") >= min_sites * (1 - 4 * ERROR) - 0.5),
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_CONFIG))).alias("n_sites"), F.min("doc_id").alias("first_doc"), F.max("long").alias("long"))
+        .where(F.col("n_sites") >= needed * (1 - 4 * ERROR) - 0.5),
         "line-spread",
     )
-    near = F.col("n_sites") <= min_sites * (1 + 4 * ERROR) + 0.5
+    near = F.col("n_sites") <= needed * (1 + 4 * ERROR) + 0.5
     exact = (
         lines.join(small_side(spread.where(near).select("key")), "key", "left_semi")
         .groupBy("key", "site").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("key").agg(F.count("site").alias("n_sites"))
     )
-    checked = spread.where(near).drop("n_sites").join(exact, "key").select("key", "first_doc", "n_sites")
-    return spread.where(~near).select("key", "first_doc", "n_sites").union(checked).where(F.col("n_sites") >= min_sites)
+    columns = ["key", "first_doc", "n_sites", "long"]
+    checked = spread.where(near).drop("n_sites").join(exact, "key").select(*columns)
+    return spread.where(~near).select(*columns).union(checked).where(F.col("n_sites") >= needed).drop("long")
 
 
 def remove_widespread_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """Drop lines that stand on ``min_sites`` sites, but for one document each.
 
+    Two sites are enough for lines of more than 50 words.
     ``docs`` has ``doc_id, text, source``; all columns are kept and
     ``n_lines_removed`` is added. The document with the smallest id keeps
     the line, so nothing vanishes from the corpus. All other lines stay as

@@ -100,3 +100,10 @@ def test_widespread_lines_stay_once(docs, sites):
     common = sites >= 5
     assert got[5] == (("own 5\n\nlast 5", 1) if common else (rows[5][1], 0))
     assert got[22] == (("", 1) if common else ("shared line", 0))
+
+
+def test_long_lines_need_two_sites(docs):
+    long, short, same_site = prose(1, 51), prose(2, 50), prose(3, 60)
+    rows = [(i, f"{long}\n{short}\nown {i}", f"s{i}") for i in range(3)] + [(i, f"{same_site}\nown {i}", "s1") for i in (5, 6)]
+    got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(docs(rows)).collect()}
+    assert got == {0: rows[0][1], 1: f"{short}\nown 1", 2: f"{short}\nown 2", 5: rows[3][1], 6: rows[4][1]}
