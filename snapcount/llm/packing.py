@@ -13,6 +13,7 @@ block, so nothing is shuffled and memory stays bounded by a block.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from bisect import bisect_right, insort
@@ -83,12 +84,21 @@ def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[Piece]:
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes):
-    """A tokenizer from the content of a rank file; texts are ordinary text throughout."""
+def encoder(ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
+    """A tokenizer from the content of a rank file and the vocabulary's added tokens with their ids."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
+
+
+def added_tokens(rank_file: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that the vocabulary's JSON file, beside the rank file, adds to the merged ones."""
+    path = os.path.splitext(rank_file)[0] + ".json"
+    if not os.path.exists(path):
+        return ()
+    with open(path, encoding="utf-8") as f:
+        return tuple((token["content"], token["id"]) for token in json.load(f)["added_tokens"])
 
 
 def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[int, ...] = TIERS) -> DataFrame:
@@ -96,7 +106,9 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[i
 
     ``rank_file`` is the vocabulary's rank file, by default
     ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names; the
-    driver reads it and tasks receive its content. ``tiers`` are ascending
+    driver reads it and tasks receive its content. Where a text spells out a
+    token that the JSON file of the same name adds, such as
+    ``<|endoftext|>``, it gets that token's id. ``tiers`` are ascending
     powers of two.
 
     Returns one row per piece: ``doc_id, start, length, ids_crc32,
@@ -106,14 +118,16 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[i
     sequences of one tier to the same number of tokens.
     """
     ship_package(docs.sparkSession)
-    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(rank_file, "rb") as f:
         ranks = f.read()
+    added = added_tokens(rank_file)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_id"]
     schema = f"doc_id {id_type}, " + ", ".join(f"{name} long" for name in names)
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_to_numpy
+        encode = encoder(ranks, added).encode_to_numpy
         first = TaskContext.get().partitionId() << 36
         sequences, steps = 0, dict.fromkeys(tiers, 0)
 
@@ -141,7 +155,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[i
         for batch in batches:
             id_arrow = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                coded = encode(text.as_py() or "", disallowed_special=())
+                coded = encode(text.as_py() or "", allowed_special="all")
                 ids.append(doc)
                 tokens.append(np.append(coded, END_OF_TEXT).astype("<u4"))
                 held += len(tokens[-1])

@@ -1,4 +1,6 @@
+import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -34,6 +36,17 @@ def test_packed_documents_keep_every_token(docs):
     assert {r.doc_tokens for r in got if r.doc_id in (2, 3)} == {1}
 
 
+def test_spelled_out_tokens_get_their_own_ids(docs):
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts that hold the end-of-text marker.
+    rows = [(1, "a <|endoftext|> b"), (2, "<|endoftext|><|endoftext|>"), (3, "a <|endoftext| > b"), (4, prose(2, 40))]
+    ids = {doc: np.array([*whole.encode(text).ids, packing.END_OF_TEXT], "<u4") for doc, text in rows}
+    for r in packing.pack_documents(docs(rows, DOC)).collect():
+        assert r.doc_tokens == len(ids[r.doc_id])
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
+
+
 def test_slots_balance_and_grow(docs):
     rows = [(i, (i * 37) % 1000 + 1) for i in range(3000)]
     records = docs(rows, "doc_id long, size long")
