@@ -70,13 +70,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.union(both)
 
 
-def spread(edges: DataFrame, seeds: DataFrame, restart: float = 0.15, rounds: int = 8, store_every: int = 4) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, restart: float = 0.15, tolerance: float = 1e-4, store_every: int = 4) -> DataFrame:
     """Personalised PageRank from several seed sets at once.
 
     ``edges``: ``kind, src, dst, weight``; ``seeds``: ``kind, host, mass``
     with masses that sum to one per kind. Each round sends a host's score
     along its edges by weight and returns ``restart`` of it to the seeds.
-    Returns ``kind, host, score``.
+    Rounds go on until ``store_every`` of them reach no new host and change
+    the scores by less than ``tolerance`` in all. Returns ``kind, host, score``.
     """
     out = Window.partitionBy("kind", "src")
     shares = (
@@ -86,19 +87,24 @@ def spread(edges: DataFrame, seeds: DataFrame, restart: float = 0.15, rounds: in
     )
     base = seeds.select("kind", "host", (F.col("mass") * restart).alias("score"))
     state = seeds.select("kind", "host", F.col("mass").alias("score"))
-    for i in range(1, rounds + 1):
-        flow = state.join(shares, ["kind", "host"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * (1 - restart)).alias("score")
-        )
-        state = flow.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % store_every == 0 or i == rounds:
-            state = stored(state, "host-trust")
+    reached, settled = -1, False
+    while not settled:
+        before = state
+        for _ in range(store_every):
+            flow = state.join(shares, ["kind", "host"]).select(
+                "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * (1 - restart)).alias("score")
+            )
+            state = flow.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        state = stored(state, "host-trust")
+        changes = state.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        hosts, change = changes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.abs("score")), F.lit(0.0))).first()
+        reached, settled = hosts, hosts == reached and change < tolerance
     shares.unpersist()
     return state
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[tuple[str, str]], threshold: float = 0.5, default: str = "allow", rounds: int = 8
+    pages: DataFrame, rules: list[tuple[str, str]], threshold: float = 0.5, default: str = "allow"
 ) -> DataFrame:
     """Judge every page's url by the rules, else by its host's trust.
 
@@ -124,7 +130,7 @@ def judge_urls(
     directed = links.select(F.lit("trust").alias("kind"), "src", "dst", "weight").union(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
-    scores = spread(directed, seeds, rounds=rounds)
+    scores = spread(directed, seeds)
     columns = [F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")]
     hosts = stored(scores.groupBy("host").agg(*columns), "host-verdicts")
 

@@ -158,6 +158,13 @@ def test_copies_of_a_page_are_no_template(docs):
     assert page_texts(docs, rows) == dict.fromkeys(range(5), "Title Text")
 
 
+def test_trust_reaches_distant_hosts(docs):
+    link = '<a href="http://h{}.net/">next</a>'
+    rows = [(i, f"http://h{i}.net/", link.format(i + 1)) for i in range(14)] + [(14, "http://h14.net/bad", None)]
+    got = url_trust.judge_urls(docs(rows, "page_id long, url string, html string"), [("block", "h14.net/bad")])
+    assert {r.verdict for r in got.collect()} == {"block"}
+
+
 def test_rules_then_link_trust(docs):
     link = '<a class="x" href="https://{}/p">l</a>'
     rows = [
