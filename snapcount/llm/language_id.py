@@ -45,7 +45,11 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Slots with one bit per language, and each language's false-positive rate."""
+    """Slots with one bit per language, and each language's false-positive rate.
+
+    ``slots`` has one row per word of a slot: a single word of up to 64
+    bits, or as many 64-bit words as the languages need.
+    """
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -54,16 +58,23 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, by_language: dict[str, np.ndarray], bits: int = 21, hashes: int = 3) -> LanguageFilters:
-        """Filters of ``2**bits`` slots over each language's grams (up to 64 languages)."""
+        """Filters of ``2**bits`` slots over each language's grams."""
         names = tuple(sorted(by_language))
-        width = next(w for w in (8, 16, 32, 64) if len(names) <= w)
-        slots = np.zeros(1 << bits, f"uint{width}")
+        width = next((w for w in (8, 16, 32) if len(names) <= w), 64)
+        slots = np.zeros((max(-(-len(names) // width), 1), 1 << bits), f"uint{width}")
         for i, name in enumerate(names):
             for place in cls.places(by_language[name], bits, hashes):
-                slots[place] |= slots.dtype.type(1 << i)
-        fill = np.array([float(((slots >> slots.dtype.type(i)) & slots.dtype.type(1)).mean()) for i in range(len(names))])
+                slots[i // width][place] |= slots.dtype.type(1 << i % width)
+        fill = np.array([float(cls.bit(slots, i).mean()) for i in range(len(names))])
         return cls(names, slots, fill**hashes, hashes)
 
+    @staticmethod
+    def bit(words: np.ndarray, language: int) -> np.ndarray:
+        """One language's bit, 0 or 1, of each column of words."""
+        kind = words.dtype.type
+        word, place = divmod(language, 8 * words.dtype.itemsize)
+        return (words[word] >> kind(place)) & kind(1)
+
     @staticmethod
     def places(gram: np.ndarray, bits: int, hashes: int) -> Iterator[np.ndarray]:
         """The slots of each gram, cut from one 64-bit hash."""
@@ -72,19 +83,14 @@ class LanguageFilters:
             yield (hashed >> np.uint64(i * bits)).astype(np.int64) & ((1 << bits) - 1)
 
     def masks(self, gram: np.ndarray) -> np.ndarray:
-        """For each gram, one bit per language that contains it."""
-        found = None
-        for place in self.places(gram, len(self.slots).bit_length() - 1, self.hashes):
-            found = self.slots[place] if found is None else found & self.slots[place]
-        return found
+        """For each gram (column), one bit per language that contains it."""
+        places = list(self.places(gram, self.slots.shape[1].bit_length() - 1, self.hashes))
+        return np.stack([np.bitwise_and.reduce([word[place] for place in places]) for word in self.slots])
 
     def shares(self, mask: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
         """Per text and language, the corrected share of its grams that the language contains."""
         total = np.maximum(np.bincount(row, minlength=rows), 1)
-        one = mask.dtype.type(1)
-        held = np.stack(
-            [np.bincount(row, (mask >> mask.dtype.type(i)) & one, minlength=rows) for i in range(len(self.languages))], axis=1
-        )
+        held = np.stack([np.bincount(row, self.bit(mask, i), minlength=rows) for i in range(len(self.languages))], axis=1)
         return np.clip((held / total[:, None] - self.false_rate) / (1 - self.false_rate), 0, 1)
 
 

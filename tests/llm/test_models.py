@@ -74,6 +74,16 @@ def test_languages_are_told_apart(docs):
     assert got[104].lang_pred != "und" and all(0 <= r.score <= 1 for r in got.values())
 
 
+@pytest.mark.parametrize("languages", [3, 64, 65, 150])
+def test_any_number_of_languages(languages):
+    rng = np.random.default_rng(2)
+    held = {f"l{i:03}": rng.integers(0, 1 << 32, 40) for i in range(languages)}
+    filters = language_id.LanguageFilters.build(held, bits=16)
+    for i, gram in enumerate(held.values()):
+        share = filters.shares(filters.masks(gram), np.zeros(len(gram), int), 1)
+        assert share.shape == (1, languages) and share.argmax() == i
+
+
 def brute_segments(scores):
     """Maximal segments by definition: the best segment, then the same left and right of it."""
     if not any(s > 0 for s in scores):
