@@ -96,18 +96,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
         return df.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")).where(usable(F.col("vector")))
 
     base = clean(vectors)
-    # Narrow rows decide which copies stay; each part of a copied vector is cut down first.
+    # Narrow rows decide which copies stay. Each part of a copied vector is cut down
+    # first, so that only a few copies per part are ranked together.
     within = Window.partitionBy("same", "part").orderBy("id")
     across = Window.partitionBy("same").orderBy("id")
-    surplus = stored(
+    placed = (
         base.select("id", F.xxhash64("vector").alias("same"))
         .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64)))
         .withColumn("place", F.row_number().over(within))
-        .withColumn("place", F.when(F.col("place") > k + 1, F.col("place")).otherwise(F.row_number().over(across)))
-        .where(F.col("place") > k + 1)
-        .select("id"),
-        "surplus-copies",
     )
+    few = placed.where(F.col("place") <= k + 1).withColumn("place", F.row_number().over(across))
+    surplus = stored(placed.union(few).where(F.col("place") > k + 1).select("id"), "surplus-copies")
     rows = stored(filed(base.join(small_side(surplus), "id", "left_anti"), tables, 1), "filed-vectors")
     asked = filed(clean(queries), tables, probes)
 

@@ -134,6 +134,19 @@ def test_neighbours_are_found_with_odd_vectors(docs):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 7] == [300, 301, 302, 303, 304]
 
 
+def test_copies_are_cut_down_before_they_are_ranked_together(docs, monkeypatch):
+    plans, stored = {}, cross_polytope.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(cross_polytope, "stored", watched)
+    table = docs([(i, [1.0, 2.0]) for i in range(9)], "vec_id long, embedding array<float>")
+    cross_polytope.nearest_neighbours(table, table, k=5)
+    assert "<= 6)" in plans["surplus-copies"]
+
+
 PAGE = """<html><head><title>t</title><script>var x="</p>";</script></head><body><div class="cookie-bar">ok?</div><nav><a href=/>Home</a></nav>
 <article><header><h1>Title {0}</h1></header><p>First &amp; <b>bo</b>ld {0}<p>Second<br>line</article><div id="comments"><p>me too {0}</p></div><p>All rights {1}</p></body>"""
 
