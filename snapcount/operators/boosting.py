@@ -3,7 +3,7 @@
 MLlib's gradient-boosted trees handle two classes only, and wrapping
 them one-versus-rest optimises another loss. This learner keeps K
 margins per row and grows K trees per round on the softmax loss with
-the histogram passes of :mod:`snapcount.operators.histtree`:
+:mod:`snapcount.operators.growth`:
 
 - ``newton``: regularised second-order boosting (Chen and Guestrin,
   2016): curvature ``2 p (1 - p)``, gain with L2 penalty ``lambda``,
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from snapcount.operators import growth as G
 from snapcount.operators import histtree as H
 from snapcount.session import shared_dir, ship_package
 
@@ -136,8 +137,9 @@ def training_state(
     k = len(classes)
     margin_cols = [f"_m{m}_{c}" for m in range(n_models) for c in range(k)]
     state = binned.withColumns({c: F.lit(0.0) for c in margin_cols})
+    n_rows = coded.count()
     if partitions is None:
-        partitions = H.training_partitions(state.sparkSession, coded.count())
+        partitions = H.training_partitions(state.sparkSession, n_rows * n_models)
     state = state.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     layout = H.StateLayout(
         bin_cols=[f"_b{i}" for i in range(len(feats))],
@@ -145,6 +147,7 @@ def training_state(
         n_models=n_models,
         n_classes=k,
         n_partitions=partitions,
+        n_rows=n_rows,
     )
     return state, layout
 
@@ -175,21 +178,20 @@ def _fold_margins(state: DataFrame, layout: H.StateLayout, pending, checkpoint:
     if checkpoint:
         shared_dir(state.sparkSession)
         new = new.checkpoint(eager=True)
-    else:
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        new.count()
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    new.count()
     state.unpersist()
     return new
 
 
-def _rule_and_policy(p: BoostParams, k: int) -> tuple[H.SplitRule, H.GrowthPolicy, H.StatsProvider]:
+def _rule_and_policy(p: BoostParams, k: int) -> tuple[H.SplitRule, G.GrowthPolicy, H.StatsProvider]:
     if p.kind == "newton":
         rule = H.SplitRule("newton", reg_lambda=p.reg_lambda, min_child_weight=p.min_child_weight, min_child_rows=1)
-        policy = H.GrowthPolicy("level", max_depth=p.max_depth, min_split_rows=2, min_gain=max(p.gamma, 1e-6))
+        policy = G.GrowthPolicy("level", max_depth=p.max_depth, min_split_rows=2, min_gain=max(p.gamma, 1e-6))
         provider = H.SoftmaxGradients(k, hess_scale=2.0)
     elif p.kind == "gbm":
         rule = H.SplitRule("squared", min_child_rows=p.min_child_rows)
-        policy = H.GrowthPolicy(
+        policy = G.GrowthPolicy(
             "best", max_depth=64, max_splits=p.max_splits or p.max_depth, min_split_rows=2 * p.min_child_rows, min_gain=1e-12
         )
         provider = H.SoftmaxGradients(k, hess_scale=1.0)
@@ -219,9 +221,12 @@ def train_boosted(
     holdouts: Sequence[int],
     fold_every: int = 5,
     checkpoint_every: int = 2,
+    subtree_rows: int = G.SUBTREE_ROWS,
 ) -> list[Ensemble]:
     """Boost one ensemble per (params, holdout fold) pair, all in shared passes.
 
+    Nodes of at most ``subtree_rows`` rows are grown in a task (see :mod:`snapcount.operators.growth`).
+
     Models must agree on ``kind`` and ``n_rounds``. ``holdouts[m]`` is the
     fold model ``m`` never trains on (-1 trains on every row).
     """
@@ -234,7 +239,7 @@ def train_boosted(
     ensembles = [Ensemble(list(classes), list(binning.features)) for _ in params]
     groups: dict[tuple, list[int]] = {}
     for m, p in enumerate(params):
-        key = (p.max_depth, p.max_splits, p.min_child_weight, p.reg_lambda, p.gamma, p.min_child_rows)
+        key = (p.min_child_weight, p.reg_lambda, p.min_child_rows)
         groups.setdefault(key, []).append(m)
     pending: list[list[list[dict]]] = []
     n_folded = 0
@@ -246,10 +251,10 @@ def train_boosted(
 
         round_trees: list[list[H.Tree]] = [[None] * k for _ in params]
         for members in groups.values():
-            p0 = params[members[0]]
-            rule, policy, provider = _rule_and_policy(p0, k)
+            rule, _, provider = _rule_and_policy(params[members[0]], k)
             jobs = [H.TreeJob(m, c) for m in members for c in range(k)]
-            trees = H.grow(state, layout, jobs, provider, models, rule, policy, binning, round_no=r, margin_adjust=adjust)
+            policies = [_rule_and_policy(params[job.model], k)[1] for job in jobs]
+            trees = G.grow(state, layout, jobs, provider, models, rule, policies, binning, r, adjust, subtree_rows)
             for job, t in zip(jobs, trees):
                 _set_leaf_values(t, params[job.model], k)
                 round_trees[job.model][job.cls] = t

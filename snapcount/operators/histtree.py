@@ -1,6 +1,6 @@
-"""Histogram tree growth on Spark DataFrames.
+"""Histograms and split search of trees over Spark DataFrames.
 
-Trees are grown the way distributed tree learners do it: features are
+Nodes with many rows are split the way distributed tree learners do it: features are
 cut into ordered bins once (every distinct value of integer features,
 quantiles of fractional ones); then, for every node
 being split, each partition sums per-row statistics into a histogram
@@ -188,25 +188,16 @@ class Tree:
 def _route(arr: dict[str, np.ndarray], x: np.ndarray, key: str) -> np.ndarray:
     """Node reached by each row; a row goes left when ``x[:, feature] <= arr[key]``.
 
-    Rows are partitioned node by node as index sets, so the cost is about
-    rows x depth comparisons whatever the tree's shape.
+    All rows step down together, one level at a time, and leave when they reach a leaf.
     """
-    n = x.shape[0]
-    node = np.zeros(n, dtype=np.int32)
-    feat = arr["feature"]
-    if n == 0 or feat[0] < 0:
-        return node
-    split, left, right = arr[key], arr["left"], arr["right"]
-    stack = [(0, np.arange(n))]
-    while stack:
-        i, idx = stack.pop()
-        f = feat[i]
-        if f < 0:
-            node[idx] = i
-            continue
-        go = x[idx, f] <= split[i]
-        stack.append((left[i], idx[go]))
-        stack.append((right[i], idx[~go]))
+    node = np.zeros(x.shape[0], dtype=np.int32)
+    feature, split, left, right = arr["feature"], arr[key], arr["left"], arr["right"]
+    rows = np.arange(x.shape[0]) if feature[0] >= 0 else np.empty(0, dtype=np.int64)
+    while len(rows):
+        at = node[rows]
+        at = np.where(x[rows, feature[at]] <= split[at], left[at], right[at])
+        node[rows] = at
+        rows = rows[feature[at] >= 0]
     return node
 
 
@@ -262,42 +253,6 @@ class SplitRule:
         return ok
 
 
-def best_split(rule: SplitRule, n_stats: int, group: pd.DataFrame) -> dict:
-    """Best split of one node from its summed histogram rows.
-
-    Ties go to the lower feature index, then the lower bin.
-    """
-    scols = [f"s{i}" for i in range(n_stats)]
-    g = group.sort_values(["f", "bin"])
-    f = g["f"].to_numpy()
-    stats = g[scols].to_numpy(dtype=np.float64)
-    cnt = g["cnt"].to_numpy(dtype=np.float64)
-    first = f == f.min()
-    tot_stats = stats[first].sum(axis=0)
-    tot_cnt = cnt[first].sum()
-    out = {"f": -1, "bin": -1, "gain": 0.0, "tot": tot_stats, "tot_cnt": tot_cnt, "l": None, "l_cnt": 0.0}
-    best = -np.inf
-    for feat in np.unique(f):
-        sel = f == feat
-        b = g["bin"].to_numpy()[sel]
-        cs = np.cumsum(stats[sel], axis=0)
-        cc = np.cumsum(cnt[sel])
-        ls, lc = cs[:-1], cc[:-1]
-        if len(lc) == 0:
-            continue
-        rs, rc = tot_stats[None, :] - ls, tot_cnt - lc
-        gain = rule.score(ls, lc) + rule.score(rs, rc) - rule.score(tot_stats[None, :], np.array([tot_cnt]))
-        ok = rule.valid(ls, lc, rs, rc)
-        if not ok.any():
-            continue
-        gain = np.where(ok, gain, -np.inf)
-        j = int(np.argmax(gain))
-        if gain[j] > best:
-            best = float(gain[j])
-            out.update(f=int(feat), bin=int(b[j]), gain=best, l=ls[j].copy(), l_cnt=float(lc[j]))
-    return out
-
-
 def best_splits_dense(rule: SplitRule, n_stats: int, pdf: pd.DataFrame, offsets: np.ndarray) -> list[dict]:
     """Best split of every slot at once from histogram rows ``(slot, f, bin, s…, cnt)``.
 
@@ -305,7 +260,7 @@ def best_splits_dense(rule: SplitRule, n_stats: int, pdf: pd.DataFrame, offsets:
     end to end at ``offsets``; running sums over a feature's bins give every
     candidate's left side. A candidate at an empty bin repeats the partition
     of the previous non-empty bin, so taking the first maximum (lowest
-    feature, then lowest bin) picks the same split as :func:`best_split`.
+    feature, then lowest bin) picks the split a search over filled bins would.
     """
     if len(pdf) == 0:
         return []
@@ -345,6 +300,9 @@ def best_splits_dense(rule: SplitRule, n_stats: int, pdf: pd.DataFrame, offsets:
 # ---------------------------------------------------------------------------
 # Row statistics providers
 
+# Sums of a million gradients in this unit are exact in double precision.
+UNIT = 2.0**-33
+
 
 @dataclass
 class RowBlock:
@@ -440,8 +398,9 @@ class SoftmaxGradients(StatsProvider):
             self._cache_key = key
         p = self._cache[:, job.cls]
         y = (block.y == job.cls).astype(np.float64)
-        g = p - y
-        h = np.maximum(self.hess_scale * p * (1.0 - p), 1e-16)
+        # Whole multiples of a small unit add up to the same sum in any order.
+        g = np.round((p - y) / UNIT) * UNIT
+        h = np.maximum(np.round(self.hess_scale * p * (1.0 - p) / UNIT), 1.0) * UNIT
         mask = models[job.model].mask(block, round_no)
         return np.stack([g, h], axis=1), mask
 
@@ -523,6 +482,7 @@ class StateLayout:
     n_models: int = 1
     n_classes: int = 1
     n_partitions: int = 0  # partitions of the cached state, when known
+    n_rows: int = 0  # rows of the cached state, when known
 
     def block(self, pdf: pd.DataFrame) -> RowBlock:
         margins = None
@@ -598,19 +558,7 @@ def histogram_pass(
     )
 
     def find(pdf: pd.DataFrame) -> pd.DataFrame:
-        r = best_split(rule, n_stats, pdf)
-        row = {
-            "slot": int(pdf["slot"].iloc[0]),
-            "f": r["f"],
-            "bin": r["bin"],
-            "gain": r["gain"],
-            "tot_cnt": r["tot_cnt"],
-            "l_cnt": r["l_cnt"],
-        }
-        for i in range(n_stats):
-            row[f"t{i}"] = float(r["tot"][i])
-            row[f"l{i}"] = float(r["l"][i]) if r["l"] is not None else 0.0
-        return pd.DataFrame([row])
+        return pd.DataFrame(best_splits_dense(rule, n_stats, pdf, offsets))
 
     hist = state.mapInPandas(partial, hist_schema)
     if layout.n_partitions and layout.n_partitions * key_space <= driver_split_limit:
@@ -626,7 +574,9 @@ def histogram_pass(
             # when that bound is small, choose the splits on the driver.
             rows = best_splits_dense(rule, n_stats, summed.toArrow().to_pandas(), offsets)
         else:
-            rows = [r.asDict() for r in summed.groupBy("slot").applyInPandas(find, best_schema).collect()]
+            # Blocks of nodes whose bins fit into a task together.
+            block = F.floor(F.col("slot") / max(1, dense_limit // int(offsets[-1])))
+            rows = [r.asDict() for r in summed.groupBy(block).applyInPandas(find, best_schema).collect()]
     result = {}
     for r in rows:
         tot = np.array([r[f"t{i}"] for i in range(n_stats)], dtype=np.float64)
@@ -643,100 +593,3 @@ def histogram_pass(
             "r_cnt": float(r["tot_cnt"]) - float(r["l_cnt"]),
         }
     return result
-
-
-# ---------------------------------------------------------------------------
-# Growth policies
-
-
-@dataclass
-class GrowthPolicy:
-    """When to split and which nodes need a histogram next.
-
-    ``level``: every frontier node at depth d is split if its best split
-    is valid and gains more than ``min_gain``; its children form the next
-    frontier. ``best``: the single best split among all current leaves is
-    taken, up to ``max_splits`` per tree.
-    """
-
-    mode: str = "level"
-    max_depth: float = 5
-    max_splits: int | None = None
-    min_split_rows: float = 2.0
-    min_gain: float = 1e-9
-    node_ok: Callable[[Tree, int], bool] | None = None  # extra pre-split test
-
-
-def grow(
-    state: DataFrame,
-    layout: StateLayout,
-    jobs: Sequence[TreeJob],
-    provider: StatsProvider,
-    models: Sequence[ModelSpec],
-    rule: SplitRule,
-    policy: GrowthPolicy,
-    binning: Binning,
-    round_no: int = 0,
-    margin_adjust: Callable[[RowBlock], None] | None = None,
-) -> list[Tree]:
-    """Grow one tree per job over ``state`` with as many passes as levels (or splits)."""
-    trees = [Tree() for _ in jobs]
-    frontiers: list[list[int]] = [[0] for _ in jobs]
-    candidates: list[dict[int, dict]] = [dict() for _ in jobs]
-    n_splits = [0 for _ in jobs]
-    offsets = binning.offsets
-
-    def splittable(t: Tree, node: int) -> bool:
-        if t.depth[node] >= policy.max_depth:
-            return False
-        if t.count[node] < policy.min_split_rows:
-            return False
-        if policy.node_ok is not None and not policy.node_ok(t, node):
-            return False
-        return True
-
-    while any(frontiers):
-        flat = [(j, nd) for j, fr in enumerate(frontiers) for nd in fr]
-        res = histogram_pass(
-            state, layout, jobs, trees, flat, provider, models, rule, round_no, offsets, margin_adjust
-        )
-        new_frontiers: list[list[int]] = [[] for _ in jobs]
-        for slot, (j, nd) in enumerate(flat):
-            t = trees[j]
-            r = res.get(slot)
-            if nd == 0 and t.stats[0] is None:
-                if r is None:
-                    t.stats[0] = np.zeros(provider.n_stats)
-                    t.count[0] = 0.0
-                else:
-                    t.stats[0] = r["tot"]
-                    t.count[0] = r["tot_cnt"]
-            if r is not None and r["f"] >= 0 and r["gain"] > policy.min_gain and splittable(t, nd):
-                candidates[j][nd] = r
-        for j, t in enumerate(trees):
-            if policy.mode == "level":
-                for nd in frontiers[j]:
-                    r = candidates[j].pop(nd, None)
-                    if r is None:
-                        continue
-                    thr = float(binning.thresholds[r["f"]][r["bin"]])
-                    t.add_children(nd, r["f"], r["bin"], thr, r["gain"], r["l"], r["l_cnt"], r["r"], r["r_cnt"])
-                    for child in (t.left[nd], t.right[nd]):
-                        if splittable(t, child):
-                            new_frontiers[j].append(child)
-            else:
-                limit = policy.max_splits if policy.max_splits is not None else 1 << 30
-                # Take the best split among all leaves; if none of the new
-                # children needs a histogram, keep splitting older leaves.
-                while n_splits[j] < limit and candidates[j] and not new_frontiers[j]:
-                    nd = max(candidates[j], key=lambda k: (candidates[j][k]["gain"], -k))
-                    r = candidates[j].pop(nd)
-                    thr = float(binning.thresholds[r["f"]][r["bin"]])
-                    t.add_children(nd, r["f"], r["bin"], thr, r["gain"], r["l"], r["l_cnt"], r["r"], r["r_cnt"])
-                    n_splits[j] += 1
-                    if n_splits[j] < limit:
-                        for child in (t.left[nd], t.right[nd]):
-                            if splittable(t, child):
-                                new_frontiers[j].append(child)
-        frontiers = new_frontiers
-    return trees

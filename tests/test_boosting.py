@@ -159,3 +159,17 @@ def test_save_and_load_preserve_predictions(spark, tmp_path):
     a = {(r["x0"], r["x1"], r["x2"]): tuple(r["probability"]) for r in B.predict_proba(df, ens).collect()}
     b = {(r["x0"], r["x1"], r["x2"]): tuple(r["probability"]) for r in B.predict_proba(df, back).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("kind", ["newton", "gbm"])
+def test_trees_are_the_same_wherever_nodes_are_split(spark, kind):
+    df = spark.createDataFrame(_data(seed=7, n=700), "x0 bigint, x1 bigint, x2 double, label string")
+    binning = H.fit_binning(df, FEATURES, quantiles=40)
+    settings = [B.BoostParams(kind, n_rounds=3, learning_rate=0.3, max_depth=d, max_splits=d, gamma=g, bag_fraction=0.7) for d, g in ((2, 0.0), (6, 0.4))]
+    grown = []
+    # Every node by passes, nodes of over 150 rows by passes, and whole trees in tasks.
+    for rows in (0, 150, 10_000):
+        state, layout = B.training_state(df, FEATURES, "label", CLASSES, binning, n_folds=2, n_models=2, partitions=3)
+        models = B.train_boosted(state, layout, binning, CLASSES, settings, [0, -1], subtree_rows=rows)
+        grown.append([_nested(t) for m in models for trees in m.rounds for t in trees])
+    assert all(_same(a, b) for other in grown[1:] for a, b in zip(grown[0], other, strict=True))
