@@ -54,8 +54,9 @@ def recall_table(scored: DataFrame, with_interval: bool = True, all_label: str =
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("predicted") == F.col("actual"), 1).otherwise(0)).cast("bigint").alias("n_correct"),
     )
-    total = per.agg(F.lit(all_label).alias("actual"), F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
-    both = per.unionByName(total).withColumn("recall", F.col("n_correct") / F.col("n"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "n_correct")]
+    total = per.agg(F.lit(all_label).alias("actual"), *sums)
+    both = per.unionByName(total).withColumn("recall", F.try_divide(F.col("n_correct"), F.col("n")))
     if not with_interval:
         return both.select("actual", "n", "n_correct", "recall")
     ci = clopper_pearson_col(F.col("n_correct"), F.col("n"))
@@ -108,7 +109,8 @@ def overall_stats(confusion: DataFrame, classes: Sequence[str]) -> DataFrame:
     Accuracy with its exact 95% interval; the no-information rate (largest
     actual share) and the upper binomial tail of the correct count under
     it; Cohen's kappa; and Bowker's symmetry statistic, null when a class
-    pair has no off-diagonal rows. One aggregation over the k x k cells.
+    pair has no off-diagonal rows. Statistics whose denominator is zero are
+    null, as without rows. One aggregation over the k x k cells.
     """
     p, a, n = F.col("predicted"), F.col("actual"), F.col("n")
 
@@ -127,11 +129,12 @@ def overall_stats(confusion: DataFrame, classes: Sequence[str]) -> DataFrame:
 
     total = F.col("n_all").cast("double")
     acc = F.try_divide(F.col("n_correct").cast("double"), total)
-    pe = sum(
+    agreeing = sum(
         (F.col(f"pred_{i}").cast("double") * F.col(f"act_{i}").cast("double") for i in range(len(classes))),
         F.lit(0.0),
-    ) / (total * total)
-    nir = F.greatest(*[F.col(f"act_{i}") for i in range(len(classes))]).cast("double") / total
+    )
+    pe = F.try_divide(agreeing, total * total)
+    nir = F.try_divide(F.greatest(*[F.col(f"act_{i}") for i in range(len(classes))]).cast("double"), total)
     any_empty = F.lit(False)
     sym = F.lit(0.0)
     for i, j in pairs:
@@ -144,7 +147,7 @@ def overall_stats(confusion: DataFrame, classes: Sequence[str]) -> DataFrame:
         ci.alias("_ci"),
         nir.alias("no_information_rate"),
         binom_upper_tail_col(F.col("n_correct"), F.col("n_all"), nir).alias("nir_p_value"),
-        ((acc - pe) / (1 - pe)).alias("kappa"),
+        F.try_divide(acc - pe, 1 - pe).alias("kappa"),
         F.when(any_empty, F.lit(None)).otherwise(sym).cast("double").alias("symmetry_stat"),
     ).select(
         "accuracy",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from snapcount.operators import prepare
-from snapcount.sources.csv import TRIMMED_SCHEMA, read_csv_inferred, read_csv_typed, write_csv, write_ordered_csv
+from snapcount.sources.csv import NULL_TEXT, TRIMMED_SCHEMA, read_back, read_csv_inferred, read_csv_typed, write_csv, write_ordered_csv
 
 log = logging.getLogger(__name__)
 
@@ -24,21 +24,21 @@ EXPORT_SCHEMA = StructType(
 )
 
 
-def trim_raw_export(spark: SparkSession, raw_csv: str, out: str) -> DataFrame:
+def trim_raw_export(spark: SparkSession, raw_csv: str, out: str, null_value: str = "NA") -> DataFrame:
     """Trim the raw play-by-play CSV export and write the forest study's CSV folder.
 
-    Reads with a header, inferred types and ``NA`` for null, ignoring leading blanks and
+    Reads with a header, inferred types and ``null_value`` for null, ignoring leading blanks and
     dropping malformed lines; keeps games after the forest cut and the
     four export labels; renames nine columns; writes ``out``.
     """
-    raw = read_csv_inferred(spark, raw_csv, null_value="NA")
+    raw = read_csv_inferred(spark, raw_csv, null_value=null_value)
     write_csv(prepare.forest_trim(raw), out)
-    return spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(out)
+    return read_back(spark, out, EXPORT_SCHEMA)
 
 
 def reload_trimmed(spark: SparkSession, trimmed_csv: str) -> DataFrame:
     """Read the trimmed folder back under the fixed nine-column schema, cached, and count it."""
-    df = read_csv_typed(spark, trimmed_csv, TRIMMED_SCHEMA, persist=True)
+    df = read_csv_typed(spark, trimmed_csv, TRIMMED_SCHEMA, null_value=NULL_TEXT, persist=True)
     n = df.count()
     log.info("reloaded %d trimmed plays from %s", n, trimmed_csv)
     return df
@@ -83,7 +83,7 @@ def export_scored(scored: DataFrame, out: str) -> DataFrame:
         "predicted",
     )
     write_csv(flat, out)
-    return scored.sparkSession.read.schema(flat.schema).option("header", True).csv(out)
+    return read_back(scored.sparkSession, out, flat.schema)
 
 
 def stage_test_feed(test: DataFrame, out: str, max_files: int = 20) -> DataFrame:
@@ -95,7 +95,7 @@ def stage_test_feed(test: DataFrame, out: str, max_files: int = 20) -> DataFrame
     """
     spark = test.sparkSession
     write_ordered_csv(test, out, "game_id", max_files)
-    back = spark.read.schema(TRIMMED_SCHEMA).option("header", True).csv(out).withColumn(
+    back = read_back(spark, out, TRIMMED_SCHEMA).withColumn(
         "_file", F.col("_metadata.file_name")
     )
     files = sorted(r["_file"] for r in back.select("_file").distinct().collect())

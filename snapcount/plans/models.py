@@ -41,10 +41,18 @@ def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return mt.where(F.col("split") == "train"), mt.where(F.col("split") == "test")
 
 
-def _binning(spark: SparkSession, folder: str) -> H.Binning:
-    """Split candidates of the eight features, chosen once from the training rows."""
-    train, _ = _train_test(spark, folder)
-    return _memo(spark, folder, "binning", lambda: H.fit_binning(train, P.STUDY_FEATURES))
+def _binning(spark: SparkSession, folder: str) -> tuple[H.Binning, float]:
+    """Split candidates of the eight features, chosen once from the training rows, and the seconds it took.
+
+    Every model needs them, so each one's fitting time includes these seconds.
+    """
+
+    def build():
+        train, _ = _train_test(spark, folder)
+        t0 = time.time()
+        return H.fit_binning(train, P.STUDY_FEATURES), time.time() - t0
+
+    return _memo(spark, folder, "binning", build)
 
 
 @dataclass
@@ -65,11 +73,10 @@ DEVIANCE_TREE = dict(criterion="deviance", min_child_rows=5, min_split_rows=10,
 def deviance_tree(spark: SparkSession, folder: str) -> Fitted:
     def build():
         train, _ = _train_test(spark, folder)
+        binning, binning_seconds = _binning(spark, folder)
         t0 = time.time()
-        model = T.fit_tree(
-            train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning=_binning(spark, folder), **DEVIANCE_TREE
-        )
-        return Fitted(model, time.time() - t0, {})
+        model = T.fit_tree(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning=binning, **DEVIANCE_TREE)
+        return Fitted(model, binning_seconds + time.time() - t0, {})
 
     return _memo(spark, folder, "deviance_tree", build)
 
@@ -97,11 +104,10 @@ GINI_TREE = dict(criterion="gini", max_depth=5, min_child_rows=2000, min_split_r
 def gini_tree(spark: SparkSession, folder: str) -> Fitted:
     def build():
         train, _ = _train_test(spark, folder)
+        binning, binning_seconds = _binning(spark, folder)
         t0 = time.time()
-        model = T.fit_tree(
-            train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning=_binning(spark, folder), **GINI_TREE
-        )
-        return Fitted(model, time.time() - t0, {})
+        model = T.fit_tree(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning=binning, **GINI_TREE)
+        return Fitted(model, binning_seconds + time.time() - t0, {})
 
     return _memo(spark, folder, "gini_tree", build)
 
@@ -133,11 +139,11 @@ NEWTON = B.BoostParams(
 def newton_model(spark: SparkSession, folder: str, params: B.BoostParams = NEWTON) -> Fitted:
     def build():
         train, _ = _train_test(spark, folder)
+        binning, binning_seconds = _binning(spark, folder)
         t0 = time.time()
-        binning = _binning(spark, folder)
         state, layout = B.training_state(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning)
         (ens,) = B.train_boosted(state, layout, binning, P.STUDY_CLASSES, [params], [-1])
-        return Fitted(ens, time.time() - t0, {})
+        return Fitted(ens, binning_seconds + time.time() - t0, {})
 
     return _memo(spark, folder, ("newton", params), build)
 
@@ -223,15 +229,15 @@ def gbm_model(spark: SparkSession, folder: str, params: B.BoostParams = GBM, n_f
 
     def build():
         train, _ = _train_test(spark, folder)
+        binning, binning_seconds = _binning(spark, folder)
         t0 = time.time()
-        binning = _binning(spark, folder)
         n_models = n_folds + 1
         state, layout = B.training_state(
             train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning, n_folds=n_folds, n_models=n_models
         )
         holdouts = list(range(n_folds)) + [-1]
         ensembles = B.train_boosted(state, layout, binning, P.STUDY_CLASSES, [params] * n_models, holdouts)
-        seconds = time.time() - t0
+        seconds = binning_seconds + time.time() - t0
         folded = _with_folds(train, n_folds)
         cv = B.staged_loss(folded, ensembles[:n_folds], "play_type", "_fold_s", {str(f): f for f in range(n_folds)})
         per_round = cv.groupBy("round").agg((F.sum("loss_sum") / F.sum("n")).alias("cv_loss")).orderBy("round")

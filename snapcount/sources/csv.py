@@ -85,8 +85,17 @@ def read_csv_typed(
     return df
 
 
+# How null is written, so that empty text and ``NA`` stay text.
+NULL_TEXT = "\\N"
 # Spark trims values on writing by default; quoted and untrimmed, text comes back as it was.
-UNCHANGED_TEXT = {"header": True, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+UNCHANGED_TEXT = {
+    "header": True, "quoteAll": True, "nullValue": NULL_TEXT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False
+}
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What :func:`write_csv` or :func:`write_ordered_csv` wrote, unchanged."""
+    return spark.read.schema(schema).option("header", True).option("nullValue", NULL_TEXT).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -59,3 +59,23 @@ def test_ordered_export_files_hold_contiguous_ranges(spark):
         assert a["hi"] <= b["lo"]
     files = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert len(files) <= 7
+
+
+def test_exports_tell_null_empty_and_na_apart(spark):
+    teams = ["", None, "NA", " KST ", 'a"b', "a,b", "\\"]
+    rows = [(2018000001 + i, team, "U", None, 1, 1, 1, 3, "run") for i, team in enumerate(teams)]
+    df = spark.createDataFrame(rows, C.TRIMMED_SCHEMA)
+    out = os.path.join(tempfile.mkdtemp(prefix="snapcount-text-"), "files")
+    back = exports.stage_test_feed(df, out, max_files=2).drop("file_rank").orderBy("game_id").collect()
+    assert [tuple(r) for r in back] == rows
+
+
+def test_trimming_keeps_text_unchanged(spark):
+    teams = ["", None, "NA", " KST"]
+    columns = ["game_id", "posteam", "defteam", "yardline_100", "ydstogo", "half_seconds_remaining", "score_differential", "posteam_timeouts_remaining", "play_type"]
+    raw = spark.createDataFrame([(2018000001 + i, t, "U", 1, 1, 1, 1, 3, "run") for i, t in enumerate(teams)], columns)
+    root = tempfile.mkdtemp(prefix="snapcount-trim-")
+    C.write_csv(raw, root + "/raw")
+    trimmed = exports.trim_raw_export(spark, root + "/raw", root + "/out", C.NULL_TEXT)
+    assert [r.pos_team for r in trimmed.orderBy("game_id").collect()] == teams
+    assert exports.reload_trimmed(spark, root + "/out").count() == len(teams)

@@ -80,3 +80,14 @@ def test_recall_table_all_row_sums(spark):
     assert rows["all"]["n"] == 5 and rows["all"]["n_correct"] == 3
     assert rows["a"]["recall"] == 0.5
     assert rows["a"]["ci_low"] <= rows["a"]["recall"] <= rows["a"]["ci_high"]
+
+
+def test_statistics_without_rows(spark):
+    empty = _scored(spark, [])
+    stats = evaluate.overall_stats(evaluate.confusion_counts(empty, CLASSES), CLASSES).collect()
+    assert [tuple(r) for r in stats] == [(None,) * 7]
+    (row,) = evaluate.recall_table(empty).collect()
+    assert tuple(row) == ("all", 0, 0, None, None, None)
+    # One class, always right: chance agreement is complete, so kappa has no value.
+    (one,) = evaluate.overall_stats(evaluate.confusion_counts(_scored(spark, [("a", "a")] * 3), CLASSES), CLASSES).collect()
+    assert one.accuracy == 1.0 and one.kappa is None
