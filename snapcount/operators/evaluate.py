@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapcount.functions.binomial import binom_upper_tail_col, clopper_pearson_col
+from snapcount.functions.chisquare import chi_square_tail_col
 
 
 def confusion_counts(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -160,6 +161,44 @@ def overall_stats(confusion: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
+def symmetry_tests(confusion: DataFrame, classes: Sequence[str], all_label: str = "all") -> DataFrame:
+    """Bowker's test that classes are mistaken for each other equally often, per pair and for the whole table.
+
+    ``n_ab`` counts actual ``class_a`` predicted as ``class_b``, ``n_ba`` the
+    reverse. A pair that is never mixed up has no statistic, and then the
+    whole table has none either. All of it works on the k x k cells.
+    """
+    a, b = F.array_min(F.array("actual", "predicted")), F.array_max(F.array("actual", "predicted"))
+    known = F.col("actual").isin(*classes) & F.col("predicted").isin(*classes) & (F.col("actual") != F.col("predicted"))
+
+    def cell(first: bool):
+        return F.sum(F.when((F.col("actual") < F.col("predicted")) == first, F.col("n")).otherwise(0)).alias("n_ab" if first else "n_ba")
+
+    pairs = confusion.where(known).groupBy(a.alias("class_a"), b.alias("class_b")).agg(cell(True), cell(False))
+    difference = (F.col("n_ab") - F.col("n_ba")).cast("double")
+    pairs = pairs.withColumn("statistic", F.try_divide(difference * difference, F.col("n_ab") + F.col("n_ba"))).withColumn("df", F.lit(1))
+    whole = pairs.agg(
+        F.lit(all_label).alias("class_a"), F.lit(all_label).alias("class_b"), F.sum("n_ab").alias("n_ab"), F.sum("n_ba").alias("n_ba"),
+        F.when(F.count("statistic") == F.count(F.lit(1)), F.sum("statistic")).alias("statistic"), F.count(F.lit(1)).cast("int").alias("df"),
+    )
+    return pairs.unionByName(whole).withColumn("p_value", chi_square_tail_col(F.col("statistic"), F.col("df")))
+
+
+def calibration(scored: DataFrame, classes: Sequence[str], bands: int = 10) -> DataFrame:
+    """Mean predicted probability and observed share per class and probability band.
+
+    ``scored`` has ``actual`` and ``probability``, an array in the order of
+    ``classes``. Band b holds probabilities from b / bands up to the next
+    band; the last includes 1. Bands without plays are left out.
+    """
+    pair = F.explode(F.zip_with(F.array(*map(F.lit, classes)), F.col("probability"), lambda c, p: F.struct(c.alias("c"), p.alias("p"))))
+    pairs = scored.select("actual", pair.alias("x")).select("actual", F.col("x.c").alias("class_name"), F.col("x.p").alias("p"))
+    band = F.least(F.floor(F.col("p") * bands), F.lit(bands - 1)).cast("int")
+    return pairs.groupBy("class_name", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_probability"), F.avg((F.col("actual") == F.col("class_name")).cast("int")).alias("observed_share")
+    )
+
+
 def log_loss(scored: DataFrame, classes: Sequence[str], prob_col: str = "probability", eps: float = 1e-15) -> DataFrame:
     """``n`` and the mean of minus the log probability given to the true class.
 

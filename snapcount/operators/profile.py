@@ -183,3 +183,30 @@ def two_way_counts(df: DataFrame, views: dict[str, tuple[str, str]]) -> DataFram
         .groupBy(F.col("t.view").alias("view"), F.col("t.x").alias("x_value"), F.col("t.f").alias("fill_value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def distribution_shift(values: DataFrame, group: str, value: str, side: str) -> DataFrame:
+    """How far two sides' distributions of a number lie apart, per ``group``.
+
+    ``values`` has one row per number, with ``side`` true for the first side.
+    Returns counts, means and ``distance``, the largest difference between the
+    two cumulative distributions. Rows are reduced to a histogram of distinct
+    values first; the running sums go over these. Nulls do not count.
+    """
+    first, second = F.count_if(F.col(side)), F.count_if(~F.col(side))
+    known = values.where(F.col(value).isNotNull())
+    histogram = known.groupBy(group, value).agg(first.alias("_first"), second.alias("_second"))
+    whole = Window.partitionBy(group)
+    upto = whole.orderBy(value)
+
+    def share(name: str) -> Column:
+        return F.try_divide(F.sum(name).over(upto), F.sum(name).over(whole))
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(F.col(value).cast("double") * F.col(name)), F.sum(name))
+
+    gaps = histogram.withColumn("_gap", F.abs(share("_first") - share("_second")))
+    return gaps.groupBy(group).agg(
+        F.sum("_first").alias("n_first"), F.sum("_second").alias("n_second"),
+        mean("_first").alias("mean_first"), mean("_second").alias("mean_second"), F.max("_gap").alias("distance"),
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapcount.plans.common import feed_lines
+from snapcount.operators.profile import distribution_shift
+from snapcount.plans.common import feed_lines, forest_rows
 from snapcount.session import fresh_dir
 from snapcount.sources import feed
 from snapcount.sources.tables import read_table
@@ -97,3 +98,20 @@ def feed_file_lateness(spark: SparkSession, folder: str) -> DataFrame:
             (hours > 24).alias("is_late"),
         )
     )
+
+
+# Number columns that live plays share with the forest study's training plays.
+DRIFT_FEATURES = ("yardline_100", "yds_till_first", "half_sec_remaining", "score_differential", "pos_team_timeouts")
+
+
+def feed_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the live feed's plays lie from the forest's training plays, feature by feature."""
+    train = forest_rows(spark, folder).where(F.col("split") == "train").select(*DRIFT_FEATURES, F.lit(True).alias("is_train"))
+    live = feed_parse_typed(spark, folder).select(*DRIFT_FEATURES, F.lit(False).alias("is_train"))
+    values = train.union(live).unpivot("is_train", list(DRIFT_FEATURES), "feature", "value")
+    shift = distribution_shift(values, "feature", "value", "is_train")
+    features = spark.createDataFrame([(f,) for f in DRIFT_FEATURES], "feature string")
+    return features.join(shift, "feature", "left").select(
+        "feature", F.coalesce("n_first", F.lit(0)).alias("n_train"), F.coalesce("n_second", F.lit(0)).alias("n_feed"),
+        F.col("mean_first").alias("mean_train"), F.col("mean_second").alias("mean_feed"), "distance",
+    )

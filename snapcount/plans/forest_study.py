@@ -126,6 +126,35 @@ def fitted_forest(spark: SparkSession, folder: str) -> forest_ops.FittedForest:
         return _FITTED[key]
 
 
+BACKTEST_YEARS = (2015, 2016, 2017, 2018)
+
+
+def forest_season_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy on each season of a forest whose stages saw earlier seasons only.
+
+    A season's games have ids from its year on; the last one also holds all
+    later ids. Seasons without training or test plays have no accuracy.
+    """
+    rows = model_rows(spark, folder).where(F.col("play_type").isNotNull()).drop("split").persist()
+    counts = rows.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"))
+    tables = []
+    try:
+        for year in BACKTEST_YEARS:
+            cut = year * 1_000_000
+            past, season = F.col("game_id") < cut, F.col("game_id") > cut
+            if year != BACKTEST_YEARS[-1]:
+                season &= F.col("game_id") < cut + 1_000_000
+            n_train, n_test = (int(n or 0) for n in counts.agg(*(F.sum(F.when(part, F.col("n"))) for part in (past, season))).first())
+            n_correct = None
+            if n_train and n_test:
+                fitted = forest_ops.forest_pipeline_fit(rows.where(past))
+                n_correct = forest_ops.score_forest(fitted, rows.where(season)).where("predicted = play_type").count()
+            tables.append((year, n_train, n_test, n_correct, None if n_correct is None else n_correct / n_test))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(tables, "test_year int, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
+
+
 def forest_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-feature vector and its min-max scaled copy for every row."""
     fitted = fitted_forest(spark, folder)

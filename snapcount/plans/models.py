@@ -21,7 +21,8 @@ from snapcount.operators import evaluate
 from snapcount.operators import histtree as H
 from snapcount.operators import trees as T
 from snapcount.operators import tuning
-from snapcount.plans.common import model_table
+from snapcount.operators.prepare import down_indicators
+from snapcount.plans.common import clean_plays, model_table
 from snapcount.sources.tables import table_version
 
 _LOCK = threading.RLock()
@@ -170,6 +171,33 @@ def newton_boost_study(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def newton_scored_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean test plays with their play key, ``actual`` class, ``probability`` array and ``predicted`` class."""
+    ens = newton_model(spark, folder).model
+    key = ["game_id", "play_id", "ingested_at"]
+    test = down_indicators(clean_plays(spark, folder).where(F.col("game_id") > P.HOLDOUT_CUT))
+    rows = test.select(*key, F.col("play_type").alias("actual"), *P.STUDY_FEATURES)
+    return B.predict_proba(rows, ens).select(*key, "actual", "probability", "predicted")
+
+
+def newton_boost_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Class probabilities and predicted class of every clean test play, with its play key."""
+    scored = newton_scored_test(spark, folder)
+    columns = [F.col("probability")[i].alias(f"p_{c}") for i, c in enumerate(P.STUDY_CLASSES)]
+    return scored.select("game_id", "play_id", "ingested_at", "actual", *columns, "predicted")
+
+
+def newton_boost_symmetry_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the Newton booster mistakes one class for another more often than the reverse."""
+    confusion = evaluate.confusion_counts(newton_scored_test(spark, folder), P.STUDY_CLASSES)
+    return evaluate.symmetry_tests(confusion, P.STUDY_CLASSES)
+
+
+def newton_boost_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed frequency of the Newton booster, per class and probability band."""
+    return evaluate.calibration(newton_scored_test(spark, folder), P.STUDY_CLASSES)
+
+
 def newton_boost_class_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Test recall per class of the Newton booster with exact 95% intervals."""
     ens = newton_model(spark, folder).model

@@ -1,4 +1,5 @@
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ def _norm_value(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
-    return str(v)
+    return str(pd.Timestamp(v)) if isinstance(v, date) else str(v)
 
 
 def normalise(df: pd.DataFrame) -> list[tuple]:

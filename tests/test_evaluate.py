@@ -5,6 +5,7 @@ import math
 import pytest
 
 from snapcount.functions.binomial import binom_upper_tail, clopper_pearson
+from snapcount.functions.chisquare import chi_square_tail
 from snapcount.operators import evaluate
 
 CLASSES = ("a", "b", "c")
@@ -91,3 +92,30 @@ def test_statistics_without_rows(spark):
     # One class, always right: chance agreement is complete, so kappa has no value.
     (one,) = evaluate.overall_stats(evaluate.confusion_counts(_scored(spark, [("a", "a")] * 3), CLASSES), CLASSES).collect()
     assert one.accuracy == 1.0 and one.kappa is None
+
+
+def test_chi_square_tail():
+    assert chi_square_tail(4, 1) == pytest.approx(0.0455003, abs=1e-7)
+    assert chi_square_tail(12, 6) == pytest.approx(0.0619688, abs=1e-7)
+    assert chi_square_tail(0, 3) == 1.0 and chi_square_tail(1e5, 3) == 0.0
+    # The density is minus the tail's slope.
+    for df in range(1, 9):
+        x, h = 3.7, 1e-5
+        density = math.exp((df / 2 - 1) * math.log(x) - x / 2 - math.lgamma(df / 2) - df / 2 * math.log(2))
+        assert (chi_square_tail(x - h, df) - chi_square_tail(x + h, df)) / (2 * h) == pytest.approx(density, rel=1e-6)
+
+
+def test_symmetry_of_mistakes(spark):
+    pairs = [("b", "a")] * 3 + [("a", "b")] * 1 + [("c", "b")] * 4 + [("a", "a")] * 5
+    got = {(r.class_a, r.class_b): r for r in evaluate.symmetry_tests(evaluate.confusion_counts(_scored(spark, pairs), CLASSES), CLASSES).collect()}
+    assert {k: (r.n_ab, r.n_ba, r.statistic, r.df) for k, r in got.items()} == {
+        ("a", "b"): (3, 1, 1.0, 1), ("a", "c"): (0, 0, None, 1), ("b", "c"): (4, 0, 4.0, 1), ("all", "all"): (7, 1, None, 3),
+    }
+    assert got["b", "c"].p_value == pytest.approx(0.0455003, abs=1e-7) and got["all", "all"].p_value is None
+
+
+def test_calibration_bands(spark):
+    rows = [("a", [1.0, 0.0, 0.0]), ("b", [0.95, 0.05, 0.0]), ("c", [0.1, 0.2, 0.7])]
+    got = {(r.class_name, r.band): r for r in evaluate.calibration(spark.createDataFrame(rows, "actual string, probability array<double>"), CLASSES).collect()}
+    assert (got["a", 9].n, got["a", 9].observed_share) == (2, 0.5) and got["a", 9].mean_probability == pytest.approx(0.975)
+    assert sum(r.n for r in got.values()) == 9 and sum(r.n * r.mean_probability for r in got.values()) == pytest.approx(3)

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from snapcount.operators import forest
+from snapcount.plans.forest_study import fitted_forest
 from snapcount.sources import feed
 from snapcount.sources.tables import read_table
+from snapcount.streaming import feed_stream
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 DEC = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
@@ -202,3 +205,72 @@ def test_rejected_lines_have_their_own_table(spark, odd):
     want = feed.rejected_feed_lines(feed_lines(spark, odd))
     assert kept.count() == want.count() > 0
     assert kept.exceptAll(want).isEmpty()
+
+
+def test_hidden_names_land_and_come_back(spark, tmp_path):
+    names = ["_late.csv", ".hid.csv", "week 1.csv", "a+b.txt", "%5Fplain.csv", "_dir/.x/%y.csv", "100%.csv"]
+    for name in names:
+        path = tmp_path / feed_stream.landed_name(name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("header\nline\n")
+    table = str(tmp_path.parent / f"{tmp_path.name}-counts")
+    feed_stream.run_file_counts(feed_stream.read_feed_stream(spark, str(tmp_path), 10), table, table + "-ckpt")
+    assert sorted(r.file_name for r in feed_stream.read_file_counts(spark, table).collect()) == sorted(names)
+
+
+def test_running_accuracy_survives_restarts(spark, small, tmp_path):
+    landing, table, checkpoint, stages = (str(tmp_path / name) for name in ("landing", "table", "checkpoint", "stages"))
+    header = "game_id,pos_team,def_team,yardline_100,yds_till_first,half_sec_remaining,score_differential,pos_team_timeouts,play_type\n"
+    # Made-up plays: two games, one play without a game, labels in both spellings, one unlabelled and one kickoff.
+    plays = [(g, label) for label in ("run", "pass", "field_goal", "field-goal", "", "kickoff") for g in (2018000001, 2018000002)] + [("", "run")]
+    fits = []
+
+    def fit():
+        fits.append(1)
+        return fitted_forest(spark, small)
+
+    for part in range(3):
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        rows = "".join(f"{g},KST,ZEN,{20 + part},{10 - part},900,0,3,{label}\n" for g, label in plays)
+        (tmp_path / "landing" / f"{part}.csv").write_text(header + rows)
+        fitted = forest.saved_forest(spark, stages, fit)
+        feed_stream.run_game_accuracy(feed_stream.scored_feed(feed_stream.read_feed_stream(spark, landing), fitted), table, checkpoint)
+    assert len(fits) == 1
+    got = {r.game_id: r for r in feed_stream.read_game_accuracy(spark, table).collect()}
+    assert {g: (r.n_scored, r.n_labelled) for g, r in got.items()} == {2018000001: (18, 12), 2018000002: (18, 12), None: (3, 3)}
+    lines = feed_stream.lines_of_files(
+        spark.read.text(landing, wholetext=True).selectExpr("value", "_metadata.file_path _path", "_metadata.file_modification_time _mtime"), landing
+    )
+    batch = {r.game_id: r.n_correct for r in feed_stream.accuracy_counts(feed_stream.scored_feed(lines, fitted)).collect()}
+    assert {g: r.n_correct for g, r in got.items()} == batch
+    assert all(r.accuracy == r.n_correct / r.n_labelled for r in got.values())
+
+
+def test_running_accuracy_on_an_interval(spark, small, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text("header\n2018000001,KST,ZEN,20,10,900,0,3,run\n")
+    stream = feed_stream.scored_feed(feed_stream.read_feed_stream(spark, str(tmp_path / "landing")), fitted_forest(spark, small))
+    running = [
+        feed_stream.run_game_accuracy(stream, str(tmp_path / "games"), str(tmp_path / "c1"), interval="1 second"),
+        feed_stream.run_to_table(stream, str(tmp_path / "plays"), str(tmp_path / "c2"), interval="1 second"),
+    ]
+    try:
+        for query in running:
+            assert query.isActive
+            query.processAllAvailable()
+        assert feed_stream.read_game_accuracy(spark, str(tmp_path / "games")).first().n_scored == 1
+        assert spark.read.parquet(str(tmp_path / "plays")).count() == 1
+    finally:
+        for query in running:
+            query.stop()
+
+
+def test_agreement_counts_plays_that_differ(spark):
+    def scored(rows):
+        return spark.createDataFrame(rows, "file_name string, line_no bigint, predicted string")
+
+    files = scored([("a", 1, None), ("a", 2, None), ("b", 1, None), ("c", 1, None)])
+    live = scored([("a", 2, "run"), ("a", 3, "run"), ("b", 2, "pass")])
+    batch = scored([("a", 2, "run"), ("a", 3, "pass"), ("a", 4, "run"), ("b", 2, "pass")])
+    got = {tuple(r) for r in feed_stream.score_agreement(files, live, batch).collect()}
+    assert got == {("a", 2, 3, 2), ("b", 1, 1, 0), ("c", 0, 0, 0)}

@@ -78,3 +78,14 @@ def test_saved_stages_score_the_same(spark, small, tmp_path):
         return sorted((tuple(r[c] for c in cols), tuple(r["probability"].toArray().tolist())) for r in out)
 
     assert scored(fitted.scoring) == scored(loaded)
+
+
+def test_backtest_trains_on_earlier_seasons_only(spark, small, monkeypatch):
+    seen, fit = [], forest_ops.forest_pipeline_fit
+    monkeypatch.setattr(forest_ops, "forest_pipeline_fit", lambda train: seen.append(train.agg(F.max("game_id")).first()[0]) or fit(train, num_trees=2))
+    rows = forest_study.forest_season_backtest(spark, small).collect()
+    assert [r.test_year for r in rows] == [2015, 2016, 2017, 2018]
+    assert all(latest < r.test_year * 1_000_000 for latest, r in zip(seen, (r for r in rows if r.accuracy is not None), strict=True))
+    assert [r.n_train for r in rows] == sorted(r.n_train for r in rows)
+    last = forest_study.forest_fit_accuracy(spark, small).where("dataset = 'test'").first()
+    assert rows[-1].n_test == last.n_rows

@@ -81,3 +81,23 @@ def test_models_beat_the_majority_class(spark, medium):
     assert train_n >= 5000
     for r in models.model_comparison(spark, medium).collect():
         assert r["accuracy_rate"] >= 100 * majority, r["methods"]
+
+
+def test_newton_predictions_agree_with_the_study(spark, small, counts):
+    rows = models.newton_boost_test_predictions(spark, small).collect()
+    assert len(rows) == counts["test"]
+    names = {"field_goal": "p_field_goal", "pass": "p_pass", "punt": "p_punt", "run": "p_run"}
+    assert all(sum(r[c] for c in names.values()) == pytest.approx(1.0) for r in rows)
+    loss = sum(-math.log(r[names[r.actual]]) for r in rows) / len(rows)
+    study = models.newton_boost_study(spark, small).where("dataset = 'test' and round = 50").first()
+    assert loss == pytest.approx(study.mlogloss, abs=1e-6)
+    recall = {r.actual: (r.n, r.n_correct) for r in models.newton_boost_class_recall(spark, small).collect()}
+    assert recall == {c: (sum(r.actual == c for r in rows), sum(r.actual == r.predicted == c for r in rows)) for c in recall}
+    wrong = sum(r.actual != r.predicted for r in rows)
+    whole = models.newton_boost_symmetry_test(spark, small).where("class_a = 'all'").first()
+    assert whole.n_ab + whole.n_ba == wrong and whole.df == 6
+    bands = models.newton_boost_calibration(spark, small).collect()
+    assert sum(r.n * r.mean_probability for r in bands) == pytest.approx(len(rows))
+    for c in names:
+        own = [r for r in bands if r.class_name == c]
+        assert sum(r.n for r in own) == len(rows) and sum(r.n * r.observed_share for r in own) == pytest.approx(sum(r.actual == c for r in rows))

@@ -72,3 +72,13 @@ def test_two_way_counts_share_one_pass(spark):
     out = profile.two_way_counts(df, {"a": ("play_type", "down"), "b": ("ydstogo", "play_type")}).collect()
     got = {(r["view"], r["x_value"], r["fill_value"]): r["n"] for r in out}
     assert got == {("a", "run", "1"): 2, ("a", "pass", "3"): 1, ("b", "10", "run"): 2, ("b", "7", "pass"): 1}
+
+
+def test_shift_between_distributions(spark):
+    # Made-up features: one shifted, one equal but repeated, one apart, one without values on the second side.
+    sides = {"f": ([1, 2, 3, 4], [3, 4]), "same": ([1, 2, 2], [1, 2, 2] * 3), "apart": ([1, 2], [5, None]), "one": ([1], [None])}
+    rows = [(f, v, side == 0) for f, pair in sides.items() for side in (0, 1) for v in pair[side]]
+    got = {r.f: r for r in profile.distribution_shift(spark.createDataFrame(rows, "f string, v long, first boolean"), "f", "v", "first").collect()}
+    assert {f: r.distance for f, r in got.items()} == {"f": 0.5, "same": 0.0, "apart": 1.0, "one": None}
+    assert (got["f"].n_first, got["f"].n_second, got["f"].mean_first, got["f"].mean_second) == (4, 2, 2.5, 3.5)
+    assert got["one"].mean_second is None and got["apart"].n_second == 1
