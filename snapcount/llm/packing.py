@@ -92,13 +92,37 @@ def encoder(ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
 
 
-def added_tokens(rank_file: str) -> tuple[tuple[str, int], ...]:
-    """Tokens that the vocabulary's JSON file, beside the rank file, adds to the merged ones."""
+@lru_cache(maxsize=2)
+def plain_encoder(vocabulary: str):
+    """The same tokenizer from the content of the vocabulary's JSON file, slower but without a limit on runs of blanks."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
+def encoded(text: str, ranks: bytes, added: tuple[tuple[str, int], ...], vocabulary: str | None) -> np.ndarray:
+    """The text's token ids."""
+    try:
+        return encoder(ranks, added).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # Its split pattern gives up on about a million blanks or line ends in a row.
+        if vocabulary is None:
+            raise
+        return np.array(plain_encoder(vocabulary).encode(text, add_special_tokens=False).ids)
+
+
+def json_file(rank_file: str) -> str | None:
+    """Content of the vocabulary's JSON file beside the rank file, if there is one."""
     path = os.path.splitext(rank_file)[0] + ".json"
     if not os.path.exists(path):
-        return ()
+        return None
     with open(path, encoding="utf-8") as f:
-        return tuple((token["content"], token["id"]) for token in json.load(f)["added_tokens"])
+        return f.read()
+
+
+def added_tokens(vocabulary: str | None) -> tuple[tuple[str, int], ...]:
+    """Tokens that the vocabulary's JSON file adds to the merged ones."""
+    return tuple((token["content"], token["id"]) for token in json.loads(vocabulary)["added_tokens"]) if vocabulary else ()
 
 
 def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[int, ...] = TIERS) -> DataFrame:
@@ -108,8 +132,8 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[i
     ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names; the
     driver reads it and tasks receive its content. Where a text spells out a
     token that the JSON file of the same name adds, such as
-    ``<|endoftext|>``, it gets that token's id. ``tiers`` are ascending
-    powers of two.
+    ``<|endoftext|>``, it gets that token's id. Texts with about a million
+    blanks in a row need that file, too. ``tiers`` are ascending powers of two.
 
     Returns one row per piece: ``doc_id, start, length, ids_crc32,
     doc_tokens, sequence_id, offset, tier, step_id``. Every document ends
@@ -121,13 +145,13 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[i
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(rank_file, "rb") as f:
         ranks = f.read()
-    added = added_tokens(rank_file)
+    vocabulary = json_file(rank_file)
+    added = added_tokens(vocabulary)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_id"]
     schema = f"doc_id {id_type}, " + ", ".join(f"{name} long" for name in names)
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks, added).encode_to_numpy
         first = TaskContext.get().partitionId() << 36
         sequences, steps = 0, dict.fromkeys(tiers, 0)
 
@@ -155,7 +179,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, tiers: tuple[i
         for batch in batches:
             id_arrow = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                coded = encode(text.as_py() or "", allowed_special="all")
+                coded = encoded(text.as_py() or "", ranks, added, vocabulary)
                 ids.append(doc)
                 tokens.append(np.append(coded, END_OF_TEXT).astype("<u4"))
                 held += len(tokens[-1])
