@@ -85,7 +85,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
     one length); other columns are ignored. Vectors that are null, zero or
     hold a null or non-finite component take no part. A vector is no
     neighbour of a query with its own id. Ties go to the smaller id.
-    Repeated rows count once. Returns ``query_id, rank, vec_id, score``.
+    Repeated rows count once. A query that its axes leave with fewer than ``k``
+    neighbours is compared with all vectors. Returns ``query_id, rank, vec_id,
+    score``; an empty table gives an empty result.
 
     Equal vectors are searched as one: only the smallest ``k + 1`` ids of
     each can be among the ``k`` nearest, whatever the query.
@@ -107,9 +109,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
     )
     few = placed.where(F.col("place") <= k + 1).withColumn("place", F.row_number().over(across))
     surplus = stored(placed.union(few).where(F.col("place") > k + 1).select("id"), "surplus-copies")
-    rows = stored(filed(base.join(small_side(surplus), "id", "left_anti"), tables, 1), "filed-vectors")
-    asked = filed(clean(queries), tables, probes)
+    kept = base.join(small_side(surplus), "id", "left_anti")
+    asked = clean(queries)
+    found = stored(nearest_in_groups(stored(filed(kept, tables, 1), "filed-vectors"), filed(asked, tables, probes), 2 * k), "near-vectors")
 
+    # Queries whose axes hold too few vectors, as in small tables, are compared with all of them.
+    enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
+    lacking = stored(asked.join(enough, "id", "left_anti"), "lonely-queries")
+    if not lacking.isEmpty():
+        every = [df.select(F.lit(0).alias("key"), "id", "vector") for df in (kept, lacking)]
+        found = found.union(nearest_in_groups(stored(every[0], "all-vectors"), every[1], 2 * k)).distinct()
+    return rescored(found, base, asked, k)
+
+
+def nearest_in_groups(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id`` of the ``k`` nearest vectors among those that share a key with each query.
+
+    ``rows`` and ``asked`` have ``key, id, vector``. Large groups of rows are
+    dealt out in parts, to each of which the group's queries go.
+    """
     sizes = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
     # One row per axis and table: a size that the vectors' width bounds.
     sizes = F.broadcast(stored(sizes, "axis-sizes"))
@@ -135,15 +153,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
         query, other, score = (np.concatenate(c) for c in zip(*parts, strict=True))
         return pa.table({"query_id": query, "vec_id": other, "near": score.round(12)})
 
-    near = (
+    return (
         rows.groupBy("key", "part").cogroup(asked.groupBy("key", "part"))
         .applyInArrow(meet, "query_id long, vec_id long, near double")
         .groupBy("query_id", "vec_id").agg(F.max("near").alias("near"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")))
-        .where(F.col("rank") <= 2 * k)
+        .where(F.col("rank") <= k)
         .select("query_id", "vec_id")
     )
-    return rescored(near, base, clean(queries), k)
 
 
 def unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
