@@ -3,10 +3,12 @@
 Pages of one host come from few templates. Their token streams are
 aligned one after another into a wrapper, a regular expression without
 alternatives: parts that recur become repeated groups, and text that
-differs becomes a text slot. The article is the text that varies between
-a site's pages, without template text and groups of links. Names of tags
-and classes are hints: they rule out side matter, and article elements
-are preferred where they hold most of the varying text.
+differs becomes a text slot. The text that varies between a site's pages,
+without groups of links, shows where a page's article is: in the innermost
+element around it. All of that element belongs to the article, bylines and
+lists of links too, but for side matter. Names of tags and classes are
+hints: they rule out side matter, and article elements are preferred where
+they hold most of the varying text.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +47,7 @@ EMPTY = set("area base col embed hr img input link meta param source track".spli
 # Elements whose end tag is often left out: a new one ends the last.
 SELF_ENDING = set("p li dt dd tr td th option".split())
 MAIN = set("article main".split())
+PAGE = set("html body main".split())
 SIDE = set("nav header footer aside form button menu dialog head title".split())
 # Words in classes and ids that name side matter.
 SIDE_WORDS = re.compile(
@@ -56,7 +60,7 @@ SIDE_WORDS = re.compile(
 TEMPLATE_PAGES = 3
 TEMPLATE_ARTICLES = 10
 
-Block = tuple[str, str, int]
+Block = tuple[str, str, int, tuple[int, ...]]
 
 
 @dataclass
@@ -76,13 +80,14 @@ def fingerprint(*texts: str) -> int:
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's text blocks: path of elements around each, text, and characters within links.
+    """The page's text blocks: path of elements around each, text, characters within links, and the elements' numbers.
 
     Path steps are tags with their classes, ids and roles (numbers left
     out). Character references are decoded and white space is one space.
     """
     found: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int]] = []
+    n_elements = 0
     text: list[str] = []
     in_link, linked = False, 0
 
@@ -91,7 +96,7 @@ def blocks(page: str) -> list[Block]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            found.append(("/".join(step for _, step in stack), words, min(linked, len(words))))
+            found.append(("/".join(step for _, step, _ in stack), words, min(linked, len(words)), tuple(n for _, _, n in stack)))
         # A link whose end tag is missing ends with its block.
         in_link, linked = False, 0
 
@@ -107,7 +112,7 @@ def blocks(page: str) -> list[Block]:
             in_link = not token["end"]
         elif tag and tag not in INLINE:
             close_block()
-            open_tags = [t for t, _ in stack]
+            open_tags = [t for t, _, _ in stack]
             if token["end"]:
                 if tag in open_tags:
                     del stack[len(stack) - 1 - open_tags[::-1].index(tag) :]
@@ -116,7 +121,8 @@ def blocks(page: str) -> list[Block]:
                     stack.pop()
                 names = " ".join(next(filter(None, m.groups()[1:]), "") for m in LABEL.finditer(token["attributes"]))
                 label = " ".join(re.sub(r"[\d/]+", "", names.lower()).split())
-                stack.append((tag, f"{tag}.{label}" if label else tag))
+                stack.append((tag, f"{tag}.{label}" if label else tag, n_elements))
+                n_elements += 1
     close_block()
     return found
 
@@ -124,7 +130,7 @@ def blocks(page: str) -> list[Block]:
 def folded(page: list[Block]) -> list[Slot]:
     """A page as a wrapper of its own, with adjacent repeats of up to four slots as groups."""
     # Copies of an article count as one page, whatever adverts stand around them.
-    pages = [fingerprint(*(text for path, text, _ in page if not side_matter(path)))]
+    pages = [fingerprint(*(text for path, text, *_ in page if not side_matter(path)))]
     slots: list[Slot] = []
 
     def group(n: int, paths: tuple[str, ...]) -> None:
@@ -133,7 +139,7 @@ def folded(page: list[Block]) -> list[Slot]:
         marks = [m for s in parts for m in s.marks or ()]
         slots[-n:] = [Slot(paths, marks, pages, sum(s.chars for s in parts), sum(s.linked for s in parts), repeated=True)]
 
-    for path, text, linked in page:
+    for path, text, linked, _ in page:
         slots.append(Slot((path,), [fingerprint(path, text)], pages, len(text), linked))
         for width in range(1, 5):
             if len(slots) < 2 * width and not (width == 1 and len(slots) > 1):
@@ -205,12 +211,20 @@ def article_slots(wrapper: list[Slot]) -> tuple[dict[str, float], set[int]]:
 
 def article_text(page: list[Block], varying: dict[str, float], fixed: set[int]) -> str:
     """The page's article, by what :func:`article_slots` tells of its site."""
-    kept = [(path, text) for path, text, _ in page if path in varying and fingerprint(path, text) not in fixed]
-    paths = {path for path, _ in kept}
+    kept = [block for block in page if block[0] in varying and fingerprint(*block[:2]) not in fixed]
+    paths = {path for path, *_ in kept}
     main = {path for path in paths if in_main(path)}
     if 2 * sum(varying[p] for p in main) >= sum(varying[p] for p in paths):
-        paths = main
-    return " ".join(text for path, text in kept if path in paths)
+        kept = [block for block in kept if block[0] in main]
+    if not kept:
+        return ""
+    around = commonprefix([elements for *_, elements in kept])
+    tags = [step.partition(".")[0] for step in kept[0][0].split("/")[: len(around)]]
+    if "article" in tags:
+        around = around[: len(tags) - tags[::-1].index("article")]
+    elif not tags or tags[-1] in PAGE:
+        return " ".join(text for _, text, *_ in kept)
+    return " ".join(text for path, text, _, elements in page if elements[: len(around)] == around and not side_matter(path))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
