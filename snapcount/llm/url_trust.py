@@ -18,6 +18,10 @@ from snapcount.llm.common import ascii_lower, stored
 ANCHOR_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
+# Parent domains that strangers share, such as co.uk or com.au: a common second level under a country's code.
+PUBLIC_SUFFIX = r"^(ac|co|com|edu|gen|go|gob|gov|govt|id|info|ltd|me|mil|ne|net|nhs|nom|or|org|plc|sch)\.[a-z]{2}$"
+
+
 def address(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a url; both empty without ``://`` or for null."""
     rest = F.coalesce(F.get(F.split(url, "://", 2), 1), F.lit(""))
@@ -41,11 +45,12 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     )
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, public_suffix: str = PUBLIC_SUFFIX) -> DataFrame:
     """Weighted host edges ``src, dst, weight`` of pages with ``host`` and ``html``.
 
     Hyperlinks count once per link. A subdomain and its parent domain are
-    linked both ways, since one owner runs both.
+    linked both ways, since one owner runs both, unless the parent matches
+    ``public_suffix``.
     """
     links = (
         pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(ANCHOR_HOST), F.lit(1))).alias("dst"))
@@ -60,7 +65,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
         pages.select("host").distinct().where(F.size(labels) > 2)
         .select(suffixes.alias("names"))
         .select(F.explode(F.arrays_zip(F.col("names").alias("child"), F.slice("names", 2, F.size("names")).alias("parent"))).alias("e"))
-        .where("e.parent is not null")
+        .where(~F.col("e.parent").rlike(public_suffix))
         .select("e.child", "e.parent")
         .distinct()
     )
@@ -104,7 +109,7 @@ def spread(edges: DataFrame, seeds: DataFrame, restart: float = 0.15, tolerance:
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[tuple[str, str]], threshold: float = 0.5, default: str = "allow"
+    pages: DataFrame, rules: list[tuple[str, str]], threshold: float = 0.5, default: str = "allow", public_suffix: str = PUBLIC_SUFFIX
 ) -> DataFrame:
     """Judge every page's url by the rules, else by its host's trust.
 
@@ -112,6 +117,7 @@ def judge_urls(
     is allowed if its trust is at least ``threshold`` of its trust plus
     distrust; a host that neither reaches gets ``default``, as do pages
     without a host (null url or no ``://``). Null html has no links.
+    Trust does not pass between hosts that only share a public suffix.
     Repeated pages are each judged. Returns ``page_id, host, path, rule,
     verdict, trust, distrust``.
     """
@@ -126,7 +132,7 @@ def judge_urls(
     totals = seeds.groupBy("kind").agg(F.sum("n").alias("total"))
     seeds = seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("mass"))
 
-    links = stored(host_edges(pages), "host-edges")
+    links = stored(host_edges(pages, public_suffix), "host-edges")
     directed = links.select(F.lit("trust").alias("kind"), "src", "dst", "weight").union(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
