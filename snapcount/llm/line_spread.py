@@ -74,7 +74,7 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
 
     Two sites are enough for lines of more than 50 words.
     ``docs`` has ``doc_id, text, source``; all columns are kept and
-    ``n_lines_removed`` is added. The document with the smallest id keeps
+    ``n_lines_removed`` is added, or replaced. The document with the smallest id keeps
     the line, so nothing vanishes from the corpus. All other lines stay as
     they are, in order. Null text stays null with nothing removed; an empty
     table gives an empty result; rows that repeat a doc_id count as one
@@ -86,15 +86,15 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
         lines.join(small_side(common.select("key", "first_doc")), "key")
         .where(F.col("doc_id") != F.col("first_doc"))
         .groupBy("doc_id")
-        .agg(F.collect_set("key").alias("_drop")),
+        .agg(F.collect_set("key").alias("drop")),
         "line-hits",
     )
-    pieces = F.split("text", "\n")
-    kept = F.filter(pieces, lambda x: ~F.array_contains("_drop", line_key(x)))
-    return (
-        docs.join(small_side(hits), "doc_id", "left")
-        .withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-        .withColumn("n_lines_removed", F.coalesce(F.size(pieces) - F.size("_kept"), F.lit(0)))
-        .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))
-        .select(*docs.columns, "n_lines_removed")
-    )
+    # The document stays one column until the end, so its columns' names cannot clash.
+    found = docs.select(F.struct("*").alias("doc")).join(small_side(hits), F.col("doc.doc_id") == F.col("doc_id"), "left")
+    pieces = F.split("doc.text", "\n")
+    kept = F.when(F.col("drop").isNotNull(), F.filter(pieces, lambda x: ~F.array_contains("drop", line_key(x))))
+    found = found.select("doc", kept.alias("kept"), F.size(pieces).alias("n_lines"))
+    columns = {name: F.col("doc").getField(name) for name in docs.columns}
+    columns["text"] = F.coalesce(F.array_join("kept", "\n"), columns["text"])
+    columns["n_lines_removed"] = F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0))
+    return found.select(*(column.alias(name) for name, column in columns.items()))
