@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -107,3 +108,22 @@ def test_long_lines_need_two_sites(docs):
     rows = [(i, f"{long}\n{short}\nown {i}", f"s{i}") for i in range(3)] + [(i, f"{same_site}\nown {i}", "s1") for i in (5, 6)]
     got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(docs(rows)).collect()}
     assert got == {0: rows[0][1], 1: f"{short}\nown 1", 2: f"{short}\nown 2", 5: rows[3][1], 6: rows[4][1]}
+
+
+def test_widespread_lines_against_counting(docs):
+    rng = random.Random(8)
+    lines = [f"line {i}" for i in range(30)] + [prose(i, 60) for i in range(5)]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(12))), f"s{rng.randrange(9)}", "a", 1, 2) for i in range(60)]
+    columns = "doc_id long, text string, source string, drop string, doc int, n_lines_removed int"
+    sites, first = {}, {}
+    for doc, text, site, *_ in rows:
+        for line in filter(str.strip, text.split("\n")):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, doc)
+    got = line_spread.remove_widespread_lines(docs(rows, columns), min_sites=7)
+    assert got.columns == [c.split()[0] for c in columns.split(", ")]
+    for r in got.collect():
+        whole = rows[r.doc_id][1].split("\n")
+        kept = [x for x in whole if x not in first or first[x] == r.doc_id or len(sites[x]) < (2 if len(x.split()) > 50 else 7)]
+        assert (r.text, r.n_lines_removed, r.drop, r.doc) == ("\n".join(kept), len(whole) - len(kept), "a", 1)
+    assert line_spread.remove_widespread_lines(docs([], columns)).collect() == []

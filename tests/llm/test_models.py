@@ -47,6 +47,16 @@ def test_spelled_out_tokens_get_their_own_ids(docs):
         assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
 
 
+def test_long_runs_of_blanks_are_packed(docs):
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 1_100_000 + "a b", "x" + "\n" * 1_100_000]
+    ids = [np.array([*whole.encode(text).ids, packing.END_OF_TEXT], "<u4") for text in texts]
+    for r in packing.pack_documents(docs(list(enumerate(texts)), DOC)).collect():
+        assert r.doc_tokens == len(ids[r.doc_id])
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
+
+
 def test_slots_balance_and_grow(docs):
     rows = [(i, (i * 37) % 1000 + 1) for i in range(3000)]
     records = docs(rows, "doc_id long, size long")
@@ -134,6 +144,18 @@ def test_neighbours_are_found_with_odd_vectors(docs):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 7] == [300, 301, 302, 303, 304]
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 4, 6, 9])
+def test_small_tables_give_all_neighbours(docs, n):
+    x = np.random.default_rng(n).normal(size=(n, 8)).round(3)
+    x[1::2] = -x[: len(x[1::2]) * 2 : 2]  # opposite pairs share no axis
+    table = docs([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in sorted(cross_polytope.nearest_neighbours(table, table).collect(), key=lambda r: (r.query_id, r["rank"])):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert got == {i: sorted({*range(n)} - {i}, key=lambda j: (-unit[i] @ unit[j], j))[:5] for i in range(n) if n > 1}
+
+
 def test_copies_are_cut_down_before_they_are_ranked_together(docs, monkeypatch):
     plans, stored = {}, cross_polytope.stored
 
@@ -181,6 +203,24 @@ def test_copies_of_a_page_are_no_template(docs):
     assert page_texts(docs, rows) == dict.fromkeys(range(5), "Title Text")
 
 
+def test_shared_bylines_and_sources_stay_in_the_article(docs):
+    sources = "".join(f"<li><a href=/s{k}>Source {k}</a></li>" for k in range(5))
+    for tag, n in (("article", 14), ("div", 6)):
+        page = (
+            f"<body><div class=menu>Home</div><p>Welcome</p><{tag}><h1>Title {{0}}</h1><p class=by>By the editors</p><p>Text {{0}}</p>"
+            f"<ul>{sources}</ul><div class=ad>Buy</div></{tag}><footer>End</footer></body>"
+        )
+        got = page_texts(docs, [(i, "https://a.example/x", page.format(i)) for i in range(n)])
+        listed = " ".join(f"Source {k}" for k in range(5))
+        assert got == {i: f"Title {i} By the editors Text {i} {listed}" for i in range(n)}
+
+
+def test_trust_stops_at_public_suffixes(docs):
+    rows = [(1, "http://bad.co.uk/x", ""), (2, "http://innocent.co.uk/", ""), (3, "http://shop.bad.co.uk/", ""), (4, "http://www.bad.com.au/", "")]
+    got = url_trust.judge_urls(docs(rows, "page_id long, url string, html string"), [("block", "bad.co.uk/x")])
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_trust_reaches_distant_hosts(docs):
     link = '<a href="http://h{}.net/">next</a>'
     rows = [(i, f"http://h{i}.net/", link.format(i + 1)) for i in range(14)] + [(14, "http://h14.net/bad", None)]
