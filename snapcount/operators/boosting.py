@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -439,69 +439,66 @@ def leaf_depth_rows(df: DataFrame, ensemble: Ensemble) -> DataFrame:
 # Saving and loading
 
 NODE_TABLE_SCHEMA = (
-    "round int, cls int, node int, depth int, feature int, bin int, threshold double, "
-    "left int, right int, value double, gain double, g double, h double, n double"
+    "round int, class_name string, node_id bigint, parent_id bigint, depth int, feature string, threshold double, "
+    "left_id bigint, right_id bigint, value double, n_rows bigint, class_pos int, gain double, cover double"
 )
 
 
-def node_table(spark, ensemble: Ensemble) -> DataFrame:
-    """The ensemble as a node table: one row per node of every tree (bounded by model size)."""
+def node_table(spark: SparkSession, ensemble: Ensemble) -> DataFrame:
+    """The model as a table: one row per node of every tree (bounded by model size).
+
+    A row starts at the node without a parent and goes to ``left_id`` if its
+    ``feature`` is at most ``threshold``, else to ``right_id``. The leaves'
+    ``value`` summed per class are its scores, whose softmax gives the
+    probabilities. ``class_pos`` is the place of the class in the model.
+    """
     rows = []
-    for r, trees in enumerate(ensemble.rounds):
+    for r, trees in enumerate(ensemble.rounds, start=1):
         for c, t in enumerate(trees):
-            for i in range(t.n_nodes):
-                st = t.stats[i] if t.stats[i] is not None else [0.0, 0.0]
-                val = t.value[i] if isinstance(t.value[i], float) else 0.0
-                thr = None if np.isnan(t.threshold[i]) else float(t.threshold[i])
-                rows.append(
-                    (r, c, i, t.depth[i], t.feature[i], t.bin[i], thr, t.left[i], t.right[i], val, float(t.gain[i]),
-                     float(st[0]), float(st[1]), float(t.count[i]))
-                )
+            for i in t.reachable():
+                parent = t.parent[i] if t.parent[i] >= 0 else None
+                if t.feature[i] >= 0:
+                    split = (ensemble.features[t.feature[i]], float(t.threshold[i]), t.left[i], t.right[i], None)
+                else:
+                    split = (None, None, None, None, float(t.value[i]))
+                cover = float(t.stats[i][1]) if t.stats[i] is not None else 0.0
+                rows.append((r, ensemble.classes[c], i, parent, t.depth[i], *split, round(t.count[i]), c, float(t.gain[i]), cover))
     return spark.createDataFrame(rows, NODE_TABLE_SCHEMA)
 
 
-def save_ensemble(spark, ensemble: Ensemble, path: str) -> None:
-    """Write the node table as Parquet and the class and feature names beside it."""
-    node_table(spark, ensemble).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
-    meta = [("class", i, c) for i, c in enumerate(ensemble.classes)] + [
-        ("feature", i, f) for i, f in enumerate(ensemble.features)
-    ]
-    spark.createDataFrame(meta, "kind string, pos int, name string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/names"
-    )
+def save_ensemble(spark: SparkSession, ensemble: Ensemble, path: str) -> None:
+    """Write the node table as Parquet into a new folder."""
+    node_table(spark, ensemble).coalesce(1).write.parquet(path)
 
 
-def load_ensemble(spark, path: str) -> Ensemble:
-    """Read an ensemble written by :func:`save_ensemble`."""
-    names = spark.read.parquet(f"{path}/names").orderBy("kind", "pos").collect()
-    classes = [r["name"] for r in names if r["kind"] == "class"]
-    features = [r["name"] for r in names if r["kind"] == "feature"]
-    nodes = spark.read.parquet(f"{path}/nodes").orderBy("round", "cls", "node").collect()
-    ens = Ensemble(classes, features)
-    trees: dict[tuple[int, int], H.Tree] = {}
+def load_ensemble(spark: SparkSession, path: str) -> Ensemble:
+    """The model of a table written by :func:`save_ensemble`, for scoring rows by their feature values."""
+    nodes = spark.read.schema(NODE_TABLE_SCHEMA).parquet(path).orderBy("round", "class_pos", "node_id").collect()
+    classes = [name for _, name in sorted({(r["class_pos"], r["class_name"]) for r in nodes})]
+    ens = Ensemble(classes, sorted({r["feature"] for r in nodes if r["feature"] is not None}))
+    trees: dict[tuple[int, int], list] = {}
     for r in nodes:
-        key = (r["round"], r["cls"])
-        t = trees.get(key)
-        if t is None:
-            t = H.Tree(feature=[], bin=[], threshold=[], left=[], right=[], parent=[], depth=[], gain=[], stats=[], count=[], value=[])
-            trees[key] = t
-        t.feature.append(r["feature"])
-        t.bin.append(r["bin"])
-        t.threshold.append(np.nan if r["threshold"] is None else r["threshold"])
-        t.left.append(r["left"])
-        t.right.append(r["right"])
-        t.parent.append(-1)
-        t.depth.append(r["depth"])
-        t.gain.append(r["gain"])
-        t.stats.append(np.array([r["g"], r["h"]]))
-        t.count.append(r["n"])
-        t.value.append(r["value"])
-    for t in trees.values():
-        for i in range(len(t.feature)):
-            if t.feature[i] >= 0:
-                t.parent[t.left[i]] = i
-                t.parent[t.right[i]] = i
-    n_rounds = max((k[0] for k in trees), default=-1) + 1
-    k = len(classes)
-    ens.rounds = [[trees[(r, c)] for c in range(k)] for r in range(n_rounds)]
+        trees.setdefault((r["round"], r["class_pos"]), []).append(r)
+    for key in sorted(trees):
+        if key[1] == 0:
+            ens.rounds.append([])
+        ens.rounds[-1].append(_tree_of(trees[key], ens.features))
     return ens
+
+
+def _tree_of(nodes: Sequence[Row], features: Sequence[str]) -> H.Tree:
+    """A tree from its rows of the node table, in order of ``node_id``."""
+    at = {r["node_id"]: i for i, r in enumerate(nodes)} | {None: -1}
+    return H.Tree(
+        feature=[-1 if r["feature"] is None else features.index(r["feature"]) for r in nodes],
+        bin=[-1] * len(nodes),
+        threshold=[np.nan if r["threshold"] is None else r["threshold"] for r in nodes],
+        left=[at[r["left_id"]] for r in nodes],
+        right=[at[r["right_id"]] for r in nodes],
+        parent=[at[r["parent_id"]] for r in nodes],
+        depth=[r["depth"] for r in nodes],
+        gain=[r["gain"] for r in nodes],
+        stats=[np.array([0.0, r["cover"]]) for r in nodes],
+        count=[float(r["n_rows"]) for r in nodes],
+        value=[r["value"] for r in nodes],
+    )

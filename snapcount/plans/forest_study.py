@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,6 +157,40 @@ def forest_season_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(tables, "test_year int, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
 
 
+def team_forest_models(spark: SparkSession, folder: str, at_once: int = 8) -> DataFrame:
+    """Test accuracy of a forest fitted on each team's own plays against the league-wide one.
+
+    ``at_once`` teams are fitted side by side, as their jobs are small.
+    Counts are null where a model has no training plays.
+    """
+    league = fitted_forest(spark, folder)
+    rows = model_rows(spark, folder).where(F.col("play_type").isNotNull()).persist()
+    is_train = F.col("split") == "train"
+
+    def own_correct(team: str) -> int:
+        own = rows.where(F.col("pos_team") == team)
+        fitted = forest_ops.forest_pipeline_fit(own.where(is_train))
+        return forest_ops.score_forest(fitted, own.where(~is_train)).where("predicted = play_type").count()
+
+    try:
+        scored = forest_ops.score_forest(league, rows).groupBy("pos_team").agg(
+            F.count_if(is_train).alias("n_train"),
+            F.count_if(~is_train).alias("n_test"),
+            F.count_if(~is_train & (F.col("predicted") == F.col("play_type"))).alias("league_correct"),
+        )
+        teams = scored.where("n_test > 0").collect()
+        with ThreadPoolExecutor(at_once) as pool:
+            fits = {t.pos_team: pool.submit(inheritable_thread_target(spark)(own_correct), t.pos_team) for t in teams if t.n_train}
+        correct = {team: fit.result() for team, fit in fits.items()}
+    finally:
+        rows.unpersist()
+    table = []
+    for t in teams:
+        own = correct.get(t.pos_team)
+        table.append((*t, own, None if own is None else (own - t.league_correct) / t.n_test))
+    return spark.createDataFrame(table, "pos_team string, n_train bigint, n_test bigint, league_correct bigint, team_correct bigint, gain double")
+
+
 def forest_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-feature vector and its min-max scaled copy for every row."""
     fitted = fitted_forest(spark, folder)

@@ -22,7 +22,10 @@ from snapcount.operators import histtree as H
 from snapcount.operators import trees as T
 from snapcount.operators import tuning
 from snapcount.operators.prepare import down_indicators
+from snapcount.operators.profile import unpivot
+from snapcount.operators.response import mean_responses, split_points
 from snapcount.plans.common import clean_plays, model_table
+from snapcount.session import fresh_dir
 from snapcount.sources.tables import table_version
 
 _LOCK = threading.RLock()
@@ -142,13 +145,18 @@ def newton_model(spark: SparkSession, folder: str, params: B.BoostParams = NEWTO
         train, _ = _train_test(spark, folder)
         binning, binning_seconds = _binning(spark, folder)
         t0 = time.time()
-        state, layout = B.training_state(train, P.STUDY_FEATURES, "play_type", P.STUDY_CLASSES, binning)
-        (ens,) = B.train_boosted(state, layout, binning, P.STUDY_CLASSES, [params], [-1])
-        return Fitted(ens, binning_seconds + time.time() - t0, {})
+        return Fitted(fit_newton(train, binning, params), binning_seconds + time.time() - t0, {})
 
     return _memo(spark, folder, ("newton", params), build)
 
 
+def fit_newton(train: DataFrame, binning: H.Binning, params: B.BoostParams = NEWTON) -> B.Ensemble:
+    """Fit the Newton booster on every row of ``train``, with the features of ``binning``."""
+    state, layout = B.training_state(train, binning.features, "play_type", P.STUDY_CLASSES, binning)
+    (ens,) = B.train_boosted(state, layout, binning, P.STUDY_CLASSES, [params], [-1])
+    return ens
+
+
 def newton_boost_study(spark: SparkSession, folder: str) -> DataFrame:
     """Multiclass log-loss on train and test after every round of the Newton booster.
 
@@ -241,6 +249,47 @@ def leaf_depth_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def newton_boost_node_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The fitted Newton booster as a table of tree nodes, written for scoring plays elsewhere.
+
+    ``out`` (default: a new folder under the session's shared folder) gets the
+    table as Parquet; ``boosting.load_ensemble`` scores plays from it alone.
+    """
+    out = out or fresh_dir(spark, "newton-nodes")
+    B.save_ensemble(spark, newton_model(spark, folder).model, out)
+    return spark.read.schema(B.NODE_TABLE_SCHEMA).parquet(out).drop("class_pos", "gain", "cover")
+
+
+# Situation measures whose effect on the booster's probabilities is drawn.
+RESPONSE_MEASURES = (
+    "half_seconds_remaining", "down", "ydstogo", "yardline_100", "score_differential", "posteam_timeouts_remaining"
+)
+
+
+def newton_boost_response_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean class probabilities over all test plays when each is given one value of a measure.
+
+    Values between two neighbouring split thresholds get the same answer, so
+    the plays are scored once per such range, not once per value.
+    """
+    ens = newton_model(spark, folder).model
+    test = clean_plays(spark, folder).where(F.col("game_id") > P.HOLDOUT_CUT)
+    cuts = {m: split_points(ens, m) for m in RESPONSE_MEASURES if m != "down"}
+    settings = {m: [{m: upper} for upper in (*points, float("inf"))] for m, points in cuts.items()}
+    # A down is three indicators together; first downs and unknown ones have none set.
+    cuts["down"] = [1.0, 2.0, 3.0, 4.0]
+    settings["down"] = [{f"down_{lv}": float(lv == down) for lv in (2, 3, 4)} for down in (1, 2, 3, 4, 5)]
+    means = mean_responses(down_indicators(test).select(*P.STUDY_FEATURES), ens, settings)
+
+    values = unpivot(test.select(*RESPONSE_MEASURES), [], RESPONSE_MEASURES, "measure", "value")
+    points = F.create_map(*(x for m, c in cuts.items() for x in (F.lit(m), F.array(*map(F.lit, c)).cast("array<double>"))))
+    counted = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "setting", F.size(F.filter(points[F.col("measure")], lambda t: t < F.col("value")))
+    )
+    columns = [F.col("probability")[i].alias(f"p_{c}") for i, c in enumerate(P.STUDY_CLASSES)]
+    return counted.join(means, ["measure", "setting"]).select("measure", F.col("value").cast("bigint").alias("value"), "n", *columns)
+
+
 # ---------------------------------------------------------------------------
 # Stochastic gradient boosting on multinomial deviance
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +81,7 @@ def local_path(path: str) -> str | None:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -88,15 +91,18 @@ def ship_package(spark: SparkSession | None = None) -> None:
     pickle references to functions of this package; the package is zipped
     on the driver and added with ``addPyFile``, as ``--py-files`` would.
     """
-    import zipfile
-
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
+    with _SHIPPING:
+        if sc.applicationId not in _SHIPPED:
+            sc.addPyFile(_zipped_package())
+            _SHIPPED.add(sc.applicationId)
+
+
+def _zipped_package() -> str:
+    """Zip this package's code in a new temporary folder; return the zip's path."""
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
     zip_path = os.path.join(tempfile.mkdtemp(prefix="snapcount-pyfiles-"), "snapcount.zip")
@@ -108,5 +114,4 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(zip_path)
-    _SHIPPED.add(key)
+    return zip_path

@@ -89,3 +89,24 @@ def test_backtest_trains_on_earlier_seasons_only(spark, small, monkeypatch):
     assert [r.n_train for r in rows] == sorted(r.n_train for r in rows)
     last = forest_study.forest_fit_accuracy(spark, small).where("dataset = 'test'").first()
     assert rows[-1].n_test == last.n_rows
+
+
+def test_team_forests_cover_every_tested_team(spark, small):
+    rows = forest_study.team_forest_models(spark, small).collect()
+    league = forest_study.forest_fit_accuracy(spark, small).where("dataset = 'test'").first()
+    assert (sum(r.n_test for r in rows), sum(r.league_correct for r in rows)) == (league.n_rows, league.n_correct)
+    for r in rows:
+        if r.n_train:
+            assert r.gain == (r.team_correct - r.league_correct) / r.n_test
+        else:
+            assert r.team_correct is None and r.gain is None
+
+
+def test_team_with_one_call_is_predicted_to_repeat_it(spark, small, tmp_path):
+    plays = spark.read.parquet(f"{small}/play_by_play.parquet")
+    team = max((r for r in forest_study.team_forest_models(spark, small).collect() if r.n_train), key=lambda r: r.n_test).pos_team
+    kept = (F.col("game_id") > 2018000000) | ~F.col("posteam").eqNullSafe(team) | (F.col("play_type") == "run")
+    plays.where(kept).write.parquet(f"{tmp_path}/play_by_play.parquet")
+    row = forest_study.team_forest_models(spark, str(tmp_path)).where(F.col("pos_team") == team).first()
+    runs = forest_study.model_rows(spark, small).where((F.col("split") == "test") & (F.col("pos_team") == team) & (F.col("play_type") == "run"))
+    assert row.team_correct == runs.count()

@@ -1,10 +1,12 @@
 """Laws of the batch study's model jobs on the smallest tables."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from snapcount.operators import boosting as B
 from snapcount.plans import models
 from snapcount.plans.common import model_table
 
@@ -101,3 +103,40 @@ def test_newton_predictions_agree_with_the_study(spark, small, counts):
     for c in names:
         own = [r for r in bands if r.class_name == c]
         assert sum(r.n for r in own) == len(rows) and sum(r.n * r.observed_share for r in own) == pytest.approx(sum(r.actual == c for r in rows))
+
+
+def test_newton_node_table_scores_plays_by_itself(spark, small, counts, tmp_path):
+    out = str(tmp_path / "nodes")
+    nodes = models.newton_boost_node_table(spark, small, out).collect()
+    at = {(r["round"], r.class_name, r.node_id): r for r in nodes}
+    roots = [r for r in nodes if r.parent_id is None]
+    assert len(roots) == 200 and all(r.n_rows == counts["train"] and r.depth == 0 for r in roots)
+    for r in nodes:
+        if r.feature is None:
+            assert r.value is not None and r.threshold is None and r.left_id is None and r.right_id is None
+        else:
+            children = [at[(r["round"], r.class_name, i)] for i in (r.left_id, r.right_id)]
+            assert r.value is None and sum(c.n_rows for c in children) == r.n_rows
+            assert all(c.parent_id == r.node_id and c.depth == r.depth + 1 for c in children)
+    depths = Counter(r.depth for r in nodes if r.feature is None)
+    assert depths == {r.depth: r.n_leaves for r in models.leaf_depth_profile(spark, small).collect()}
+
+    test = model_table(spark, small).where("split = 'test'")
+    saved = B.predict_proba(test, B.load_ensemble(spark, out)).select("probability").collect()
+    fitted = B.predict_proba(test, models.newton_model(spark, small).model).select("probability").collect()
+    for a, b in zip(saved, fitted, strict=True):
+        assert a.probability == pytest.approx(b.probability, abs=1e-9)
+
+
+def test_response_curves_equal_scoring_every_play_anew(spark, small, counts):
+    curves = models.newton_boost_response_curves(spark, small).collect()
+    for measure in models.RESPONSE_MEASURES:
+        assert sum(r.n for r in curves if r.measure == measure) == counts["test"]
+    ens = models.newton_model(spark, small).model
+    test = model_table(spark, small).where("split = 'test'")
+    chosen = [r for m in models.RESPONSE_MEASURES for r in sorted(r for r in curves if r.measure == m)[:: 99 if m == "half_seconds_remaining" else 19]]
+    for r in chosen:
+        given = {f"down_{lv}": int(r.value == lv) for lv in (2, 3, 4)} if r.measure == "down" else {r.measure: r.value}
+        scored = B.predict_proba(test.withColumns({c: F.lit(v) for c, v in given.items()}), ens)
+        want = scored.agg(*(F.avg(F.col("probability")[i]) for i in range(4))).first()
+        assert (r.p_field_goal, r.p_pass, r.p_punt, r.p_run) == pytest.approx(tuple(want), abs=1e-9), r
