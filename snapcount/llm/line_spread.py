@@ -36,11 +36,14 @@ def is_long(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, site, key, long`` of every line that is not blank."""
+    """``doc_id, version, site, place, key, long`` of every line that is not blank.
+
+    ``version`` tells texts of one doc_id apart; ``place`` counts all lines from 0.
+    """
     return (
-        docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
+        docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .where(F.trim("line") != "")
-        .select("doc_id", "site", line_key(F.col("line")).alias("key"), is_long(F.col("line")).alias("long"))
+        .select("doc_id", "version", "site", "place", line_key(F.col("line")).alias("key"), is_long(F.col("line")).alias("long"))
     )
 
 
@@ -85,16 +88,21 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     hits = stored(
         lines.join(small_side(common.select("key", "first_doc")), "key")
         .where(F.col("doc_id") != F.col("first_doc"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("key").alias("drop")),
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set("place").alias("drop")),
         "line-hits",
     )
     # The document stays one column until the end, so its columns' names cannot clash.
-    found = docs.select(F.struct("*").alias("doc")).join(small_side(hits), F.col("doc.doc_id") == F.col("doc_id"), "left")
-    pieces = F.split("doc.text", "\n")
-    kept = F.when(F.col("drop").isNotNull(), F.filter(pieces, lambda x: ~F.array_contains("drop", line_key(x))))
-    found = found.select("doc", kept.alias("kept"), F.size(pieces).alias("n_lines"))
+    same_text = (F.col("doc.doc_id") == F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("version"))
+    found = docs.select(F.struct("*").alias("doc")).join(small_side(hits), same_text, "left")
+
+    def left_over(pieces: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "drop")
+        return F.array_join(F.transform(places, lambda place: F.get(pieces, place)), "\n")
+
+    # The lines are bound to a variable, as they would be split again for each place otherwise.
+    kept = F.when(F.col("drop").isNotNull(), F.transform(F.array(F.split("doc.text", "\n")), left_over)[0])
     columns = {name: F.col("doc").getField(name) for name in docs.columns}
-    columns["text"] = F.coalesce(F.array_join("kept", "\n"), columns["text"])
-    columns["n_lines_removed"] = F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0))
+    columns["text"] = F.coalesce(kept, columns["text"])
+    columns["n_lines_removed"] = F.when(F.col("drop").isNotNull(), F.size("drop")).otherwise(0)
     return found.select(*(column.alias(name) for name, column in columns.items()))
