@@ -40,8 +40,10 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
     ``version`` tells texts of one doc_id apart; ``place`` counts all lines from 0.
     """
+    # The text is hashed in a step of its own: beside the explode it would be hashed for each line.
     return (
-        docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), "text")
+        .select("doc_id", "version", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .where(F.trim("line") != "")
         .select("doc_id", "version", "site", "place", line_key(F.col("line")).alias("key"), is_long(F.col("line")).alias("long"))
     )
