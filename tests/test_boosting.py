@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from snapcount.operators import boosting as B
+from snapcount.operators import growth as G
 from snapcount.operators import histtree as H
 
 FEATURES = ["x0", "x1", "x2"]
@@ -173,3 +174,30 @@ def test_trees_are_the_same_wherever_nodes_are_split(spark, kind):
         models = B.train_boosted(state, layout, binning, CLASSES, settings, [0, -1], subtree_rows=rows)
         grown.append([_nested(t) for m in models for trees in m.rounds for t in trees])
     assert all(_same(a, b) for other in grown[1:] for a, b in zip(grown[0], other, strict=True))
+
+
+@pytest.mark.parametrize("kind", ["newton", "gbm"])
+def test_rows_of_shallow_trees_stay_where_they_are(spark, monkeypatch, kind):
+    df = spark.createDataFrame(_data(seed=2, n=300), "x0 bigint, x1 bigint, x2 double, label string")
+    binning = H.fit_binning(df, FEATURES)
+    params = B.BoostParams(kind, n_rounds=1, max_depth=2)
+    monkeypatch.setattr(G, "SHALLOW_ROWS", 100)
+    monkeypatch.setattr(G, "grow_subtrees", lambda *args: pytest.fail("rows were moved to their nodes"))
+    state, layout = B.training_state(df, FEATURES, "label", CLASSES, binning, partitions=2)
+    (model,) = B.train_boosted(state, layout, binning, CLASSES, [params], [-1])
+    assert all(t.n_nodes > 1 for t in model.rounds[0])
+
+
+def test_features_counted_together_have_their_own_histograms():
+    offsets, rng = np.array([0, 3, 8, 10]), np.random.default_rng(1)
+    bins, n = np.stack([rng.integers(0, w, 500) for w in (3, 5, 2)]).astype(np.uint16), 500
+    block = H.RowBlock(bins.T, rng.integers(0, 2, n), np.zeros(n, int), np.arange(n), None)
+    assert H.joint_features(offsets, 12) == [[1, 2], [0]]
+    held = H.Histograms([H.TreeJob(0, -1)], {0: H.Tree().arrays()}, [(0, 0)], H.ClassCounts(2), [H.ModelSpec()], 0, offsets)
+    held.add(block)
+    ((slot, sums),) = held.per_slot()
+    assert slot == 0
+    for f in range(3):
+        for b in range(offsets[f + 1] - offsets[f]):
+            at = bins[f] == b
+            assert sums[offsets[f] + b].tolist() == [(at & (block.y == 0)).sum(), (at & (block.y == 1)).sum(), at.sum()]
