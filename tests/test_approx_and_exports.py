@@ -67,3 +67,8 @@ def test_team_predictability_sums_to_test_accuracy(spark, small):
     overall = {r["dataset"]: r for r in forest_study.forest_fit_accuracy(spark, small).collect()}
     assert sum(r["n_correct"] for r in teams) == overall["test"]["n_correct"]
     assert sum(r["n_rows"] for r in teams) == overall["test"]["n_rows"]
+
+
+def test_repeated_plays_are_found_without_shuffling_whole_rows(spark, small):
+    plan = situations.play_key_duplicates(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") == 1
