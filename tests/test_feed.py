@@ -274,3 +274,19 @@ def test_agreement_counts_plays_that_differ(spark):
     batch = scored([("a", 2, "run"), ("a", 3, "pass"), ("a", 4, "run"), ("b", 2, "pass")])
     got = {tuple(r) for r in feed_stream.score_agreement(files, live, batch).collect()}
     assert got == {("a", 2, 3, 2), ("b", 1, 1, 0), ("c", 0, 0, 0)}
+
+
+def test_streams_side_by_side_fill_one_table_once(spark, tmp_path):
+    for i, text in enumerate(["a\nb\n", "c\n"]):  # made-up feed lines
+        (tmp_path / f"in{i}").mkdir()
+        (tmp_path / f"in{i}" / f"f{i}.csv").write_text(text)
+
+    def run():
+        streams = [feed_stream.read_feed_stream(spark, str(tmp_path / f"in{i}")) for i in range(2)]
+        rows = feed_stream.run_side_by_side(streams, str(tmp_path / "out"), str(tmp_path / "checkpoints"))
+        return sorted((r.file_name, r.line_no, r.line) for r in rows.collect())
+
+    first = [("f0.csv", 1, "a"), ("f0.csv", 2, "b"), ("f1.csv", 1, "c")]
+    assert run() == first
+    (tmp_path / "in1" / "f2.csv").write_text("d\n")
+    assert run() == [*first, ("f2.csv", 1, "d")]
