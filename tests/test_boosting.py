@@ -201,3 +201,30 @@ def test_features_counted_together_have_their_own_histograms():
         for b in range(offsets[f + 1] - offsets[f]):
             at = bins[f] == b
             assert sums[offsets[f] + b].tolist() == [(at & (block.y == 0)).sum(), (at & (block.y == 1)).sum(), at.sum()]
+
+
+def _random_tree(rng, widths, n_splits):
+    t = H.Tree()
+    for _ in range(n_splits):
+        leaf, f = int(rng.choice([i for i in t.reachable() if t.feature[i] < 0])), int(rng.integers(len(widths)))
+        t.add_children(leaf, f, int(rng.integers(widths[f] - 1)), 0.0, 1.0, [0.0], 1, [0.0], 1)
+    return t
+
+
+def test_leaves_of_many_trees_are_found_at_once():
+    offsets, rng = np.array([0, 30, 33, 40, 140]), np.random.default_rng(4)
+    widths = np.diff(offsets)
+    bins = np.stack([rng.integers(0, w, 900) for w in widths]).astype(np.uint16).T
+    block = H.RowBlock(bins, np.zeros(900, int), np.zeros(900, int), np.arange(900), None)
+    # Lone roots, trees that share 64 bits, one that fills them, and one with more leaves.
+    trees = [_random_tree(rng, widths, n).arrays() for n in (0, 4, 31, 31, 63, 64, 1)]
+    for limit in (0, 3000):
+        joint = H.JointBins(offsets, limit)
+        finder, rows = H.LeafFinder(trees, joint), np.arange(0, 900, 7)
+        codes, found = joint.codes(block), set()
+        for some, own in ((None, codes), (rows, [c[rows] for c in codes])):
+            for i, leaf in finder.find(block, own, some):
+                expected = H.route_bins(trees[i], bins if some is None else bins[rows])
+                assert (finder.by_leaf(i, np.arange(len(trees[i]["feature"])))[leaf] == expected).all()
+                found.add(i)
+        assert found == set(range(len(trees)))
