@@ -95,11 +95,14 @@ def training_partitions(spark, n_rows: int, min_rows: int = 8_000, max_rows: int
     Every pass launches one task per partition: use all cores while each
     partition keeps at least ``min_rows`` rows, and never let a partition
     exceed ``max_rows`` rows, so per-task memory stays bounded however
-    large the data grows.
+    large the data grows. More partitions than cores are a multiple of the
+    cores, so that none is idle while the last ones run.
     """
     cores = spark.sparkContext.defaultParallelism
-    by_cores = min(cores, -(-n_rows // min_rows))
-    return max(1, by_cores, -(-n_rows // max_rows))
+    by_size = -(-n_rows // max_rows)
+    if by_size > cores:
+        return -(-by_size // cores) * cores
+    return max(1, by_size, min(cores, -(-n_rows // min_rows)))
 
 
 # ---------------------------------------------------------------------------

@@ -228,3 +228,9 @@ def test_leaves_of_many_trees_are_found_at_once():
                 assert (finder.by_leaf(i, np.arange(len(trees[i]["feature"])))[leaf] == expected).all()
                 found.add(i)
         assert found == set(range(len(trees)))
+
+
+def test_partitions_beyond_the_cores_fill_them(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert H.training_partitions(spark, 1000 * cores + 1, 10, 1000) == 2 * cores
+    assert H.training_partitions(spark, 1000 * cores, 10, 1000) == cores
