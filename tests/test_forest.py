@@ -110,3 +110,9 @@ def test_team_with_one_call_is_predicted_to_repeat_it(spark, small, tmp_path):
     row = forest_study.team_forest_models(spark, str(tmp_path)).where(F.col("pos_team") == team).first()
     runs = forest_study.model_rows(spark, small).where((F.col("split") == "test") & (F.col("pos_team") == team) & (F.col("play_type") == "run"))
     assert row.team_correct == runs.count()
+
+
+def test_plays_of_a_team_lie_together_in_their_old_order(spark):
+    df = spark.range(200, numPartitions=3).withColumn("pos_team", F.concat(F.lit("T"), F.pmod(F.hash("id"), F.lit(4))))
+    before, after = (x.rdd.glom().collect() for x in (df, forest_study.teams_together(df)))
+    assert [sorted(part, key=lambda r: r.pos_team) for part in before] == after
