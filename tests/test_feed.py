@@ -290,3 +290,11 @@ def test_streams_side_by_side_fill_one_table_once(spark, tmp_path):
     assert run() == first
     (tmp_path / "in1" / "f2.csv").write_text("d\n")
     assert run() == [*first, ("f2.csv", 1, "d")]
+
+
+def test_later_steps_do_not_copy_the_parse(spark):
+    lines = spark.createDataFrame([("a.csv", 2, "2018090600,ATL,PHI,70,10,1800,0,3,run")], "file_name string, line_no long, line string")
+    plays = feed.parse_feed_lines(lines).na.drop("any").where("game_id > yardline_100 and half_sec_remaining > yds_till_first")
+    plan = plays._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
+    assert [tuple(r)[2:] for r in plays.collect()] == [(2018090600, "ATL", "PHI", 70, 10, 1800, 0, 3, "run")]
