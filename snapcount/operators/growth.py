@@ -239,7 +239,7 @@ def grow_subtrees(
     bin_type, n_stats = layout.bin_type, provider.n_stats
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in layout.blocks(batches):
+        for block in layout.blocks(batches, models, round_no):
             if margin_adjust is not None:
                 margin_adjust(block)
             bins, packed, model = block.bins.astype(bin_type, order="C"), [], None

@@ -327,6 +327,19 @@ class RowBlock:
     rid: np.ndarray  # n stable row keys (int64)
     margins: np.ndarray | None  # n x M x K, or None
     codes: dict[int, list[np.ndarray]] = field(default_factory=dict)  # joint bins, see JointBins
+    samples: dict[tuple[float, int], np.ndarray] = field(default_factory=dict)  # masks of random samples
+
+    def sampled(self, fraction: float, salt: int) -> np.ndarray:
+        """Mask of a random ``fraction`` of the rows; models with equal salts share it."""
+        if (fraction, salt) not in self.samples:
+            self.samples[fraction, salt] = hash_uniform(self.rid, salt) < fraction
+        return self.samples[fraction, salt]
+
+    def only(self, rows: np.ndarray) -> RowBlock:
+        """A block of its own with some of the rows."""
+        margins = None if self.margins is None else np.take(self.margins.transpose(1, 2, 0), rows, axis=2).transpose(2, 0, 1)
+        samples = {key: mask[rows] for key, mask in self.samples.items()}
+        return RowBlock(np.take(self.bins.T, rows, axis=1).T, self.y[rows], self.fold[rows], self.rid[rows], margins, samples=samples)
 
 
 def hash_uniform(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -356,7 +369,7 @@ class ModelSpec:
     def mask(self, block: RowBlock, round_no: int) -> np.ndarray:
         m = block.fold != self.holdout
         if self.bag_fraction < 1.0:
-            m &= hash_uniform(block.rid, self.seed * 1_000_003 + round_no) < self.bag_fraction
+            m &= block.sampled(self.bag_fraction, self.seed * 1_000_003 + round_no)
         return m
 
 
@@ -445,17 +458,26 @@ class StateLayout:
     n_partitions: int = 0
     n_rows: int = 0
 
-    def blocks(self, batches: Iterator[pd.DataFrame]) -> Iterator[RowBlock]:
-        """The row blocks of a task; their margins may be changed."""
+    def blocks(self, batches: Iterator[pd.DataFrame], models: Sequence[ModelSpec] = (), round_no: int = 0) -> Iterator[RowBlock]:
+        """The row blocks of a task; their margins may be changed.
+
+        With ``models``, they hold only the rows that any of these trains on in the round.
+        """
         for pdf in batches:
             for n, bins, y, fold, rid, margins in pdf.itertuples(index=False, name=None):
-                yield RowBlock(
+                block = RowBlock(
                     bins=np.frombuffer(bins, self.bin_type).reshape(self.n_features, n).T,
                     y=np.frombuffer(y, np.int32),
                     fold=np.frombuffer(fold, np.int32),
                     rid=np.frombuffer(rid, np.int64),
-                    margins=np.frombuffer(margins).reshape(self.n_models, self.n_classes, n).transpose(2, 0, 1).copy(order="K") if self.n_models else None,
+                    margins=np.frombuffer(margins).reshape(self.n_models, self.n_classes, n).transpose(2, 0, 1) if self.n_models else None,
                 )
+                used = np.logical_or.reduce([m.mask(block, round_no) for m in models]) if models else np.True_
+                if not used.all():
+                    block = block.only(np.flatnonzero(used))
+                elif self.n_models:
+                    block.margins = block.margins.copy(order="K")
+                yield block
 
     def packed(self, blocks: Iterator[RowBlock]) -> Iterator[pd.DataFrame]:
         """The blocks as rows of the state frame."""
@@ -478,7 +500,8 @@ def binned_state(
     ship_package(spark)
     n_rows = rows.count()
     if partitions is None:
-        partitions = training_partitions(spark, n_rows * max(1, n_models))
+        # The margins of one model take as many bytes as the rest of a row.
+        partitions = training_partitions(spark, n_rows * (1 + max(1, n_models)) // 2)
     bin_type = np.uint16 if max(map(len, binning.thresholds), default=0) < 1 << 16 else np.int32
     layout = StateLayout(len(binning.features), bin_type, n_models, n_classes, partitions, n_rows)
     block_rows = min(BLOCK_ROWS, max(1024, BLOCK_BYTES // (8 * max(1, n_models * n_classes))))
@@ -748,7 +771,7 @@ def histogram_pass(
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = Histograms(jobs, tree_arrays, frontier, provider, models, round_no, offsets)
-        for block in layout.blocks(batches):
+        for block in layout.blocks(batches, models, round_no):
             if margin_adjust is not None:
                 margin_adjust(block)
             held.add(block)

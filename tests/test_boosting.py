@@ -234,3 +234,21 @@ def test_partitions_beyond_the_cores_fill_them(spark):
     cores = spark.sparkContext.defaultParallelism
     assert H.training_partitions(spark, 1000 * cores + 1, 10, 1000) == 2 * cores
     assert H.training_partitions(spark, 1000 * cores, 10, 1000) == cores
+
+
+def test_tasks_drop_rows_that_no_model_samples():
+    layout, rng, n = H.StateLayout(2, np.uint16, 2, 3), np.random.default_rng(5), 600
+    fold, margins = rng.integers(0, 3, n, dtype=np.int32), rng.normal(size=(n, 2, 3))
+    block = H.RowBlock(rng.integers(0, 9, (n, 2), dtype=np.uint16), np.arange(n, dtype=np.int32), fold, rng.integers(0, 1 << 40, n), margins)
+    packed = list(layout.packed(iter([block])))
+    models = [H.ModelSpec(holdout, 0.5, seed=3) for holdout in (0, 1)]
+    rows = np.flatnonzero(models[0].mask(block, 4) | models[1].mask(block, 4))
+    assert 200 < len(rows) < 400
+    (sampled,) = layout.blocks(iter(packed), models, 4)
+    for name in ("bins", "y", "fold", "rid", "margins"):
+        assert (getattr(sampled, name) == getattr(block, name)[rows]).all()
+    assert [m.mask(sampled, 4).tolist() for m in models] == [m.mask(block, 4)[rows].tolist() for m in models]
+    sampled.margins += 1.0
+    (whole,) = layout.blocks(iter(packed), [H.ModelSpec(0), H.ModelSpec(1)], 4)
+    assert len(whole.y) == n
+    whole.margins += 1.0
